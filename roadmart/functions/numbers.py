@@ -67,8 +67,8 @@ def plain_decimal_text(col: Column) -> Column:
     mantissa = F.substring_index(s, "E", 1)
     exponent = F.substring_index(s, "E", -1).cast("int")
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    raw_digits = F.regexp_replace(mantissa, r"[-.]", "")
-    trimmed = F.regexp_replace(raw_digits, "0+$", "")
+    raw_digits = F.translate(mantissa, "-.", "")
+    trimmed = F.rtrim(raw_digits, F.lit("0"))
     digits = F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
     width = F.length(digits)
     point = exponent + 1

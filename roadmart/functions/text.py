@@ -14,13 +14,15 @@ from pyspark.sql import types as T
 
 from roadmart.schemas import MISSING_TOKENS
 
-# (?U) makes \s match every Unicode white-space character (tabs, no-break
-# spaces, ideographic space ...), as Python's str.strip does.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-_TIME_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_NUMBER_SHAPE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_INFINITY_SHAPE = r"(?i)\A[+-]?inf(inity)?\z"
-_NEGATIVE = r"\A-"
+#: Unicode White_Space characters: tab to carriage return, space, next line,
+#: no-break space, ogham space, the en quad to hair space range, line and
+#: paragraph separators, narrow no-break, medium mathematical and ideographic
+#: spaces.  Trimming with a character set needs no regular expression.
+WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+_NUMBER_CHARS = "0123456789+-.eE"
+_INFINITY_SPELLINGS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 
 def null_if_missing(col: Column) -> Column:
@@ -30,7 +32,16 @@ def null_if_missing(col: Column) -> Column:
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space, keeping inner text."""
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    return F.trim(col, F.lit(WHITE_SPACE))
+
+
+def _time_shape(text: Column) -> Column:
+    """True when the text is exactly ``dddd-dd-dd dd:dd:dd`` (ASCII digits)."""
+    return ((F.length(text) == 19)
+            & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+            & (F.substring(text, 11, 1) == " ") & (F.substring(text, 14, 1) == ":")
+            & (F.substring(text, 17, 1) == ":")
+            & (F.translate(text, "0123456789", "") == "-- ::"))
 
 
 def parse_time(col: Column) -> Column:
@@ -40,19 +51,24 @@ def parse_time(col: Column) -> Column:
     text is not trimmed; impossible dates and hour 24 give null.
     """
     text = null_if_missing(col)
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    return F.when(_time_shape(text), text.try_cast("timestamp_ntz"))
 
 
 def parse_number(col: Column) -> Column:
     """Double of a plain decimal or exponent text, or of ``inf``/``infinity``.
 
     Surrounding white space is ignored.  Missing tokens, NaN in any spelling
-    and anything else that is not wholly a number give null.
+    and anything else that is not wholly a number give null.  A text made
+    only of digits, signs, points and exponent letters is a number exactly
+    when the JVM's decimal parser accepts it, so no regular expression runs.
     """
     text = strip_space(null_if_missing(col))
-    infinite = F.when(text.rlike(_NEGATIVE), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    return (F.when(text.rlike(_INFINITY_SHAPE), infinite)
-            .when(text.rlike(_NUMBER_SHAPE), text.try_cast("double")))
+    lowered = F.lower(text)
+    infinite = F.when(F.substring(text, 1, 1) == "-", F.lit(float("-inf"))).otherwise(
+        F.lit(float("inf")))
+    numeric = (F.translate(text, _NUMBER_CHARS, "") == "") & (text != "")
+    return (F.when(lowered.isin(*_INFINITY_SPELLINGS), infinite)
+            .when(numeric, text.try_cast("double")))
 
 
 @F.pandas_udf(T.StringType())

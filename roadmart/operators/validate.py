@@ -77,7 +77,19 @@ def parse_source(df: DataFrame) -> DataFrame:
     cols["weather_main"] = clean_label(F.col("weather_main"))
     cols["weather_description"] = clean_label(F.col("weather_description"))
     cols["observed_at"] = parse_time(F.col("date_time"))
-    return df.withColumns(cols)
+    return computed_once(df.withColumns(cols))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a one-element ``inline`` so that later predicates
+    read the computed columns instead of re-evaluating their expressions.
+
+    The optimizer otherwise substitutes each parse expression into every
+    predicate and branch that uses it; with five measures checked against two
+    bounds each, that multiplies the per-row parsing work several times over.
+    The generator is codegen'd and adds no shuffle.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def _measure_invalid(name: str) -> Column:

@@ -1,0 +1,550 @@
+"""Reference SQL for the catalog's queries, written for DuckDB over views
+named after the tables.
+
+These are independent statements of what each query returns, used by the
+test suite to cross-check the Spark plans.  Shared pieces (the load source,
+the parsed fields, staging) are CTE fragments composed below; each public
+constant is one complete statement named after the query it states.
+"""
+
+from __future__ import annotations
+
+# Missing-value tokens (see roadmart.schemas.MISSING_TOKENS).
+_TOKENS = ("('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
+           "'1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')")
+# Unicode White_Space characters, spelled out for RE2.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def _untoken(x: str) -> str:
+    return f"(CASE WHEN {x} IN {_TOKENS} THEN NULL ELSE {x} END)"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _label(x: str) -> str:
+    return _strip(_untoken(x))
+
+
+def _number(x: str) -> str:
+    t = _strip(_untoken(x))
+    return (f"(CASE WHEN regexp_full_match({t}, '(?i)[+-]?inf(inity)?') THEN "
+            f"(CASE WHEN starts_with({t}, '-') THEN -'inf'::DOUBLE ELSE 'inf'::DOUBLE END) "
+            f"WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DOUBLE) END)")
+
+
+def _time(x: str) -> str:
+    t = _untoken(x)
+    return (f"(CASE WHEN regexp_full_match({t}, '{_TIME}') "
+            f"THEN TRY_CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END)")
+
+
+def _round(num: str, den: str, digits: int, scale: int = 1, precision: int = 18) -> str:
+    """num * scale / den rounded half away from zero, exact integer arithmetic."""
+    f = scale * 10 ** digits
+    n = f"(CAST({num} AS HUGEINT) * {f})"
+    d = f"CAST({den} AS HUGEINT)"
+    units = (f"(CASE WHEN {n} < 0 THEN -((-{n} * 2 + {d}) // ({d} * 2)) "
+             f"ELSE ({n} * 2 + {d}) // ({d} * 2) END)")
+    if digits == 0:
+        return f"CAST({units} AS DECIMAL({precision},0))"
+    unit = "0." + "0" * (digits - 1) + "1"
+    return f"CAST({units} * {unit} AS DECIMAL({precision},{digits}))"
+
+
+_SOURCE = """
+latest AS (SELECT file_name, max(landed_at) AS landed_at FROM road_readings GROUP BY file_name),
+src AS (
+  SELECT DISTINCT r.* FROM road_readings r
+  JOIN latest l ON r.file_name = l.file_name AND r.landed_at = l.landed_at
+)"""
+
+_PARSED_FIELDS = f"""
+    file_name, line_number, site_id, landed_at, date_time,
+    {_time('date_time')} AS observed_at,
+    coalesce({_label('holiday')}, '') AS holiday,
+    {_label('weather_main')} AS weather_main,
+    {_label('weather_description')} AS weather_description,
+    {_number('temp')} AS temp,
+    {_number('rain_1h')} AS rain_1h,
+    {_number('snow_1h')} AS snow_1h,
+    {_number('clouds_all')} AS clouds_all,
+    {_number('traffic_volume')} AS traffic_volume"""
+
+_REASON = """CASE
+    WHEN coalesce(weather_main, '') = '' OR coalesce(weather_description, '') = ''
+      THEN 'missing_weather_classification'
+    WHEN observed_at IS NULL THEN 'invalid_observation_time'
+    WHEN NOT coalesce(temp BETWEEN 0 AND 330, false)
+      OR NOT coalesce(rain_1h >= 0, false)
+      OR NOT coalesce(snow_1h >= 0, false)
+      OR NOT coalesce(clouds_all BETWEEN 0 AND 100, false)
+      OR NOT coalesce(traffic_volume BETWEEN 0 AND 10000, false)
+      THEN 'invalid_measurement'
+  END"""
+
+_VALIDATED = _SOURCE + f""",
+parsed AS (SELECT {_PARSED_FIELDS} FROM src),
+validated AS (SELECT *, {_REASON} AS rejection_reason FROM parsed)"""
+
+_CLEAN = _VALIDATED + """,
+clean AS (
+  SELECT file_name, line_number AS source_row_number, observed_at, holiday,
+         temp AS temp_kelvin, rain_1h, snow_1h,
+         CAST(trunc(clouds_all) AS INTEGER) AS clouds_all,
+         weather_main, weather_description,
+         CAST(trunc(traffic_volume) AS INTEGER) AS traffic_volume
+  FROM validated WHERE rejection_reason IS NULL
+)"""
+
+
+def _plain(x: str) -> str:
+    return (f"(CASE WHEN isinf({x}) THEN (CASE WHEN {x} > 0 THEN 'inf' ELSE '-inf' END) "
+            f"ELSE CAST({x} AS VARCHAR) END)")
+
+
+_IDS = _CLEAN + f""",
+ids AS (
+  SELECT *, substr(sha256(concat_ws('|',
+      strftime(observed_at, '%Y-%m-%d %H:%M:%S'), holiday,
+      {_plain('temp_kelvin')}, {_plain('rain_1h')}, {_plain('snow_1h')},
+      CAST(clouds_all AS VARCHAR), weather_main, weather_description,
+      CAST(traffic_volume AS VARCHAR), CAST(source_row_number AS VARCHAR), file_name)), 1, 32)
+    AS observation_id
+  FROM clean
+)"""
+
+_STAGING = """
+stg AS (
+  SELECT observation_id, observed_at,
+    CAST(observed_at AS DATE) AS observation_date,
+    CAST(hour(observed_at) AS INTEGER) AS hour_of_day,
+    CAST(isodow(observed_at) AS INTEGER) AS iso_day_of_week,
+    isodow(observed_at) IN (6, 7) AS is_weekend,
+    nullif(holiday, '') AS holiday,
+    CAST(round(CAST(CAST(temp_kelvin AS VARCHAR) AS DECIMAL(38,20)) - 273.15, 2) AS DECIMAL(5,2))
+      AS temp_celsius,
+    rain_1h, snow_1h, clouds_all,
+    lower(weather_main) AS weather_main,
+    lower(weather_description) AS weather_description,
+    md5(lower(weather_main) || '|' || lower(weather_description)) AS weather_key,
+    traffic_volume,
+    CASE WHEN traffic_volume >= 4000 THEN 'heavy'
+         WHEN traffic_volume >= 2000 THEN 'moderate' ELSE 'light' END AS traffic_state,
+    source_row_number, batch_id, ingested_at
+  FROM raw_observations
+)"""
+
+_FACT = _STAGING + """,
+fct AS (
+  SELECT observation_id, observed_at, observation_date, hour_of_day, iso_day_of_week,
+    is_weekend, holiday, weather_key, temp_celsius, rain_1h, snow_1h, clouds_all,
+    traffic_volume, traffic_state, batch_id, ingested_at
+  FROM stg
+),
+dim_weather AS (SELECT DISTINCT weather_key, weather_main, weather_description FROM stg),
+dim_date AS (
+  SELECT DISTINCT observation_date AS date_key,
+    CAST(day(observation_date) AS INTEGER) AS day_of_month,
+    CAST(month(observation_date) AS INTEGER) AS month_number,
+    CAST(quarter(observation_date) AS INTEGER) AS quarter_number,
+    CAST(year(observation_date) AS INTEGER) AS year_number,
+    CAST(isodow(observation_date) AS INTEGER) AS iso_day_of_week,
+    isodow(observation_date) IN (6, 7) AS is_weekend
+  FROM stg
+)"""
+
+_HEAVY = "count(*) FILTER (WHERE traffic_state = 'heavy')"
+
+_WEATHER_IMPACT = _FACT + f""",
+weather_impact AS (
+  SELECT d.weather_main, d.weather_description,
+    count(*) AS observation_count,
+    {_round('sum(f.traffic_volume)', 'count(*)', 1)} AS avg_traffic_volume,
+    {_round('sum(f.temp_celsius * 100)', 'count(*) * 100', 1)} AS avg_temp_celsius,
+    {_round(_HEAVY, 'count(*)', 1, 100)} AS heavy_traffic_rate_percent
+  FROM fct f JOIN dim_weather d ON f.weather_key = d.weather_key
+  GROUP BY d.weather_main, d.weather_description
+)"""
+
+_HOURLY = f"""
+hourly AS (
+  SELECT hour_of_day, is_weekend, count(*) AS observation_count,
+    {_round('sum(traffic_volume)', 'count(*)', 1)} AS avg_traffic_volume,
+    CAST(quantile_cont(traffic_volume, 0.5) AS DECIMAL(18,1)) AS median_traffic_volume,
+    {_round(_HEAVY, 'count(*)', 1, 100)} AS heavy_traffic_rate_percent
+  FROM fct GROUP BY hour_of_day, is_weekend
+)"""
+
+_CONGESTION = f"""
+congestion AS (
+  SELECT iso_day_of_week, hour_of_day, iso_day_of_week IN (6, 7) AS is_weekend,
+    count(*) AS observation_count,
+    {_round('sum(traffic_volume)', 'count(*)', 1)} AS avg_traffic_volume,
+    {_round(_HEAVY, 'count(*)', 1, 100)} AS heavy_traffic_rate_percent,
+    max(traffic_volume) AS peak_traffic_volume
+  FROM fct GROUP BY iso_day_of_week, hour_of_day
+)"""
+
+
+def _with(ctes: str, body: str) -> str:
+    return f"WITH {ctes.strip()}\n{body.strip()}\n"
+
+
+# ------------------------------------------------------------- parsing
+
+PARSE_TIMES = f"""
+SELECT file_name, line_number, landed_at, date_time, {_time('date_time')} AS observed_at
+FROM road_readings
+"""
+
+PARSE_MEASURES = f"""
+SELECT file_name, line_number, landed_at,
+  {_number('temp')} AS temp, {_number('rain_1h')} AS rain_1h, {_number('snow_1h')} AS snow_1h,
+  {_number('clouds_all')} AS clouds_all, {_number('traffic_volume')} AS traffic_volume
+FROM road_readings
+"""
+
+CLEAN_LABELS = f"""
+SELECT file_name, line_number, landed_at,
+  coalesce({_label('holiday')}, '') AS holiday,
+  {_label('weather_main')} AS weather_main,
+  {_label('weather_description')} AS weather_description
+FROM road_readings
+"""
+
+TIME_WINDOW = f"""
+SELECT file_name, line_number, landed_at, holiday, temp, rain_1h, snow_1h, clouds_all,
+  weather_main, weather_description, date_time, traffic_volume, observed_at
+FROM (SELECT *, {_time('date_time')} AS observed_at FROM road_readings) t
+WHERE observed_at BETWEEN TIMESTAMP '2018-09-01 00:00:00' AND TIMESTAMP '2018-09-30 23:00:00'
+"""
+
+REJECTION_REASONS = _with(_VALIDATED, """
+SELECT file_name, line_number, site_id, rejection_reason FROM validated
+""")
+
+CLEAN_ROWS = _with(_CLEAN, "SELECT * FROM clean")
+
+ROW_FINGERPRINT = _with(_IDS, "SELECT file_name, source_row_number, observation_id FROM ids")
+
+BATCH_SUMMARY = _with(_IDS, """
+SELECT
+  (SELECT count(*) FROM validated) AS source_rows,
+  (SELECT count(*) FROM validated) AS window_rows,
+  (SELECT count(*) FROM clean) AS accepted_rows,
+  (SELECT count(*) FROM validated WHERE rejection_reason IS NOT NULL) AS rejected_rows,
+  round_even((SELECT count(*) FROM validated WHERE rejection_reason IS NOT NULL)::DOUBLE
+        / greatest((SELECT count(*) FROM validated), 1), 6) AS rejection_rate,
+  (SELECT count(DISTINCT observation_id) FROM ids) AS distinct_observations,
+  (SELECT min(observed_at) FROM clean) AS min_observed_at,
+  (SELECT max(observed_at) FROM clean) AS max_observed_at
+""")
+
+SITE_REJECTION_RATES = _with(_VALIDATED, f"""
+SELECT site_id, count(*) AS source_rows,
+  count(rejection_reason) AS rejected_rows,
+  count(*) FILTER (WHERE rejection_reason = 'missing_weather_classification') AS missing_weather,
+  count(*) FILTER (WHERE rejection_reason = 'invalid_observation_time') AS bad_time,
+  count(*) FILTER (WHERE rejection_reason = 'invalid_measurement') AS bad_measure,
+  {_round('count(rejection_reason)', 'count(*)', 6, precision=10)} AS rejection_rate
+FROM validated GROUP BY site_id
+""")
+
+REJECTIONS_BY_FILE = _with(_VALIDATED, f"""
+SELECT file_name, max(site_id) AS site_id, max(landed_at) AS landed_at,
+  count(*) AS source_rows, count(rejection_reason) AS rejected_rows,
+  count(*) FILTER (WHERE rejection_reason = 'missing_weather_classification') AS missing_weather,
+  count(*) FILTER (WHERE rejection_reason = 'invalid_observation_time') AS bad_time,
+  count(*) FILTER (WHERE rejection_reason = 'invalid_measurement') AS bad_measure,
+  {_round('count(rejection_reason)', 'count(*)', 6, precision=10)} AS rejection_rate
+FROM validated GROUP BY file_name HAVING count(rejection_reason) > 0
+""")
+
+REPEATED_READINGS = _with(_SOURCE, """
+SELECT file_name, min(line_number) AS first_line, count(*) AS copies,
+  list_sort(list(line_number)) AS lines
+FROM src
+GROUP BY file_name, holiday, temp, rain_1h, snow_1h, clouds_all, weather_main,
+  weather_description, date_time, traffic_volume
+HAVING count(*) >= 2
+""")
+
+LABEL_VARIANTS = _with(_CLEAN + """,
+spellings AS (
+  SELECT weather_main, weather_description, count(*) AS readings,
+    lower(weather_main) AS folded_main, lower(weather_description) AS folded_description
+  FROM clean GROUP BY weather_main, weather_description
+),
+shares AS (
+  SELECT *, sum(readings) OVER (PARTITION BY folded_main, folded_description) AS folded_readings
+  FROM spellings
+)""", f"""
+SELECT folded_main, folded_description, weather_main, weather_description, readings,
+  {_round('readings', 'folded_readings', 1, 100, precision=5)} AS share_percent
+FROM shares
+""")
+
+# ------------------------------------------------------------------ models
+
+STAGING = _with(_STAGING, "SELECT * FROM stg")
+FACT_ROWS = _with(_FACT, "SELECT * FROM fct")
+DIM_DATE = _with(_FACT, "SELECT * FROM dim_date")
+DIM_WEATHER = _with(_FACT, "SELECT * FROM dim_weather")
+HOURLY_PATTERNS = _with(_FACT + "," + _HOURLY, "SELECT * FROM hourly")
+HOURLY_REPORT = _with(_FACT + "," + _HOURLY, "SELECT * FROM hourly ORDER BY hour_of_day, is_weekend")
+WEATHER_IMPACT = _with(_WEATHER_IMPACT, "SELECT * FROM weather_impact")
+WEATHER_REPORT = _with(_WEATHER_IMPACT, """
+SELECT * FROM weather_impact ORDER BY observation_count DESC, weather_main, weather_description
+""")
+CONGESTION_PROFILE = _with(_FACT + "," + _CONGESTION, "SELECT * FROM congestion")
+CONGESTION_REPORT = _with(_FACT + "," + _CONGESTION,
+                          "SELECT * FROM congestion ORDER BY iso_day_of_week, hour_of_day")
+
+TOP_WEATHER = _with(_WEATHER_IMPACT, """
+SELECT CAST(row_number() OVER (ORDER BY observation_count DESC, weather_main, weather_description)
+            AS INTEGER) AS rank,
+  weather_main, weather_description, observation_count, avg_traffic_volume,
+  heavy_traffic_rate_percent
+FROM weather_impact WHERE observation_count >= 100
+ORDER BY observation_count DESC, weather_main, weather_description
+LIMIT 8
+""")
+
+MONTHLY_VOLUME = _with(_FACT, f"""
+SELECT d.year_number, d.month_number, count(*) AS observation_count,
+  count(DISTINCT f.observation_date) AS days_observed,
+  {_round('sum(f.traffic_volume)', 'count(*)', 1)} AS avg_traffic_volume,
+  {_round("count(*) FILTER (WHERE f.traffic_state = 'heavy')", 'count(*)', 1, 100)}
+    AS heavy_traffic_rate_percent,
+  {_round('count(*) FILTER (WHERE d.is_weekend)', 'count(*)', 1, 100)} AS weekend_share_percent
+FROM fct f JOIN dim_date d ON f.observation_date = d.date_key
+GROUP BY d.year_number, d.month_number
+""")
+
+HOLIDAY_VOLUME = _with(_FACT, f"""
+SELECT holiday, count(*) AS observation_count, count(DISTINCT observation_date) AS days_observed,
+  {_round('sum(traffic_volume)', 'count(*)', 1)} AS avg_traffic_volume,
+  {_round(_HEAVY, 'count(*)', 1, 100)} AS heavy_traffic_rate_percent
+FROM fct GROUP BY holiday
+""")
+
+WEATHER_KEY_COLLISIONS = _with(_STAGING + """,
+pairs AS (
+  SELECT weather_key, weather_main, weather_description, count(*) AS n
+  FROM stg GROUP BY weather_key, weather_main, weather_description
+)""", """
+SELECT weather_key, count(*) AS pairs,
+  list_sort(list(weather_main || ' / ' || weather_description)) AS labels,
+  CAST(sum(n) AS BIGINT) AS observation_count
+FROM pairs GROUP BY weather_key HAVING count(*) >= 2
+""")
+
+FACT_DELTA = _with(_FACT, """
+SELECT * FROM fct WHERE ingested_at > (
+  SELECT coalesce(max(ingested_at), TIMESTAMPTZ '1900-01-01 00:00:00+00')
+  FROM fct WHERE ingested_at < TIMESTAMPTZ '2018-01-01 00:00:00+00')
+""")
+
+# ---------------------------------------------------------------- checks
+
+CHECK_NOT_NULL = _with(_FACT + """,
+counts AS (
+  SELECT 'staging' AS model, 'observation_id' AS column_name,
+         count(*) FILTER (WHERE observation_id IS NULL) AS failures FROM stg
+  UNION ALL SELECT 'staging', 'observed_at', count(*) FILTER (WHERE observed_at IS NULL) FROM stg
+  UNION ALL SELECT 'staging', 'weather_key', count(*) FILTER (WHERE weather_key IS NULL) FROM stg
+  UNION ALL SELECT 'staging', 'traffic_volume', count(*) FILTER (WHERE traffic_volume IS NULL) FROM stg
+  UNION ALL SELECT 'dim_weather', 'weather_key', count(*) FILTER (WHERE weather_key IS NULL) FROM dim_weather
+  UNION ALL SELECT 'dim_date', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM dim_date
+  UNION ALL SELECT 'fact', 'observation_id', count(*) FILTER (WHERE observation_id IS NULL) FROM fct
+  UNION ALL SELECT 'fact', 'traffic_volume', count(*) FILTER (WHERE traffic_volume IS NULL) FROM fct
+)""", """
+SELECT model, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts
+""")
+
+CHECK_UNIQUE = _with(_FACT + """,
+counts AS (
+  SELECT 'staging' AS model, 'observation_id' AS column_name,
+    (SELECT count(*) FROM (SELECT observation_id FROM stg WHERE observation_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'dim_weather', 'weather_key',
+    (SELECT count(*) FROM (SELECT weather_key FROM dim_weather WHERE weather_key IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_date', 'date_key',
+    (SELECT count(*) FROM (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact', 'observation_id',
+    (SELECT count(*) FROM (SELECT observation_id FROM fct WHERE observation_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+)""", """
+SELECT model, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts
+""")
+
+CHECK_ACCEPTED_VALUES = _with(_STAGING, """
+SELECT 'staging' AS model, 'traffic_state' AS column_name, count(*) AS failures,
+  CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (SELECT DISTINCT traffic_state FROM stg
+      WHERE traffic_state IS NOT NULL AND traffic_state NOT IN ('light', 'moderate', 'heavy'))
+""")
+
+CHECK_RELATIONSHIPS = _with(_FACT + """,
+counts AS (
+  SELECT 'fact' AS model, 'weather_key' AS column_name, 'dim_weather.weather_key' AS parent,
+    (SELECT count(*) FROM fct WHERE weather_key IS NOT NULL
+       AND weather_key NOT IN (SELECT weather_key FROM dim_weather WHERE weather_key IS NOT NULL))
+       AS failures
+  UNION ALL SELECT 'fact', 'observation_date', 'dim_date.date_key',
+    (SELECT count(*) FROM fct WHERE observation_date IS NOT NULL
+       AND observation_date NOT IN (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL))
+)""", """
+SELECT model, column_name, parent, failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM counts
+""")
+
+CHECK_SUMMARY = """
+SELECT invocation_id, count(*) AS executed,
+  count(*) FILTER (WHERE status = 'pass') AS passed,
+  count(*) FILTER (WHERE status NOT IN ('pass', 'success')) AS failed,
+  coalesce(list_sort(list(replace(string_split(unique_id, '.')[-2], '_', ' '))
+                     FILTER (WHERE status = 'pass')), []) AS passing,
+  min(completed_at) AS first_completed_at, max(completed_at) AS last_completed_at
+FROM model_test_results GROUP BY invocation_id
+"""
+
+# ----------------------------------------------------------------- reports
+
+TOTALS = _with(_FACT, f"""
+SELECT count(*) AS observations, min(observation_date) AS min_date,
+  max(observation_date) AS max_date,
+  {_round('sum(traffic_volume)', 'count(*)', 0)} AS avg_traffic_volume,
+  {_round(_HEAVY, 'count(*)', 1, 100)} AS heavy_traffic_rate
+FROM fct
+""")
+
+HOURLY_CURVE = _with(_FACT, f"""
+SELECT hour_of_day, {_round('sum(traffic_volume)', 'count(*)', 0)} AS avg_traffic_volume
+FROM fct GROUP BY hour_of_day ORDER BY hour_of_day
+""")
+
+TABLE_PROFILE = """
+SELECT count(*) AS warehouse_raw_rows, min(observed_at) AS warehouse_min_at,
+  max(observed_at) AS warehouse_max_at
+FROM raw_observations
+"""
+
+RECENT_RUNS = """
+SELECT CAST(row_number() OVER (ORDER BY finished_at DESC, batch_id) AS INTEGER) AS rank, *
+FROM load_runs ORDER BY finished_at DESC, batch_id LIMIT 5
+"""
+
+QUALITY_HISTORY = """
+SELECT batch_id, check_name, check_value, threshold, passed
+FROM check_results ORDER BY batch_id, check_name
+"""
+
+CURRENT_MARK = """
+SELECT 'road_ingest_main' AS pipeline_name, max(last_event_at) AS last_event_at
+FROM load_marks WHERE pipeline_name = 'road_ingest_main'
+"""
+
+APPROX_DISTINCT_IDS_EXACT = """
+SELECT batch_id, count(*) AS stored_rows, count(DISTINCT observation_id) AS approx_distinct_ids
+FROM raw_observations GROUP BY batch_id
+"""
+
+BATCH_RECONCILIATION = """
+WITH stored AS (SELECT batch_id, count(*) AS stored_rows FROM raw_observations GROUP BY batch_id)
+SELECT coalesce(r.batch_id, s.batch_id) AS batch_id, r.pipeline_name, r.finished_at,
+  r.accepted_rows, coalesce(s.stored_rows, 0) AS stored_rows,
+  r.accepted_rows - coalesce(s.stored_rows, 0) AS overwritten_rows,
+  r.batch_id IS NOT NULL AS in_ledger
+FROM load_runs r FULL OUTER JOIN stored s ON r.batch_id = s.batch_id
+"""
+
+DUPLICATE_DELIVERIES = """
+WITH landings AS (
+  SELECT file_name, landed_at, count(*) AS all_rows
+  FROM road_readings GROUP BY file_name, landed_at
+),
+distinct_rows AS (
+  SELECT DISTINCT * FROM road_readings
+),
+per_landing AS (
+  SELECT file_name, landed_at, count(*) AS distinct_rows,
+    max(site_id) AS site_id
+  FROM distinct_rows GROUP BY file_name, landed_at
+),
+content AS (
+  SELECT file_name, landed_at,
+    list_sort(list(struct_pack(l := line_number, h := holiday, t := temp, r := rain_1h,
+      s := snow_1h, c := clouds_all, m := weather_main, d := weather_description,
+      dt := date_time, v := traffic_volume))) AS rows_set
+  FROM distinct_rows GROUP BY file_name, landed_at
+),
+per_file AS (
+  SELECT p.file_name, max(p.site_id) AS site_id, count(*) AS landings,
+    min(p.landed_at) AS first_landed_at, max(p.landed_at) AS last_landed_at,
+    arg_max(p.distinct_rows, p.landed_at) AS latest_rows,
+    sum(l.all_rows) - sum(p.distinct_rows) AS listed_twice,
+    count(DISTINCT c.rows_set) = 1 AS same_content
+  FROM per_landing p
+  JOIN landings l ON p.file_name = l.file_name AND p.landed_at = l.landed_at
+  JOIN content c ON p.file_name = c.file_name AND p.landed_at = c.landed_at
+  GROUP BY p.file_name
+)
+SELECT file_name, site_id, landings, first_landed_at, last_landed_at, latest_rows,
+  CAST(listed_twice AS BIGINT) AS listed_twice, same_content
+FROM per_file WHERE landings >= 2 OR listed_twice > 0
+"""
+
+#: Queries with a reference statement, by query name.
+BY_QUERY = {
+    "parse_times": PARSE_TIMES,
+    "parse_measures": PARSE_MEASURES,
+    "clean_labels": CLEAN_LABELS,
+    "time_window": TIME_WINDOW,
+    "rejection_reasons": REJECTION_REASONS,
+    "clean_rows": CLEAN_ROWS,
+    "row_fingerprint": ROW_FINGERPRINT,
+    "batch_summary": BATCH_SUMMARY,
+    "site_rejection_rates": SITE_REJECTION_RATES,
+    "rejections_by_file": REJECTIONS_BY_FILE,
+    "repeated_readings": REPEATED_READINGS,
+    "label_variants": LABEL_VARIANTS,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "staging": STAGING,
+    "fact_rows": FACT_ROWS,
+    "dim_date": DIM_DATE,
+    "dim_weather": DIM_WEATHER,
+    "hourly_patterns": HOURLY_PATTERNS,
+    "hourly_report": HOURLY_REPORT,
+    "weather_impact": WEATHER_IMPACT,
+    "weather_report": WEATHER_REPORT,
+    "congestion_profile": CONGESTION_PROFILE,
+    "congestion_report": CONGESTION_REPORT,
+    "top_weather": TOP_WEATHER,
+    "monthly_volume": MONTHLY_VOLUME,
+    "holiday_volume": HOLIDAY_VOLUME,
+    "weather_key_collisions": WEATHER_KEY_COLLISIONS,
+    "fact_delta": FACT_DELTA,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_unique": CHECK_UNIQUE,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "check_relationships": CHECK_RELATIONSHIPS,
+    "check_summary": CHECK_SUMMARY,
+    "totals": TOTALS,
+    "hourly_curve": HOURLY_CURVE,
+    "table_profile": TABLE_PROFILE,
+    "recent_runs": RECENT_RUNS,
+    "quality_history": QUALITY_HISTORY,
+    "current_mark": CURRENT_MARK,
+    "batch_reconciliation": BATCH_RECONCILIATION,
+}

@@ -14,7 +14,13 @@ def latest_landings(readings: DataFrame) -> DataFrame:
     semi join is broadcast by adaptive execution when that aggregate is small
     and otherwise shuffled, with hot files split by skew-join handling, so a
     file holding a large share of all rows never lands in one task.
+
+    Copies are rare, so combining them map-side would hash every row for
+    little gain; the rows are instead hash-partitioned on (file, line), which
+    spreads even the largest file over all tasks, and the copies are dropped
+    after that single exchange (the partitioning already satisfies the
+    de-duplication, so no second shuffle is planned).
     """
     latest = readings.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     kept = readings.join(latest, ["file_name", "landed_at"], "left_semi")
-    return kept.dropDuplicates()
+    return kept.repartition("file_name", "line_number").dropDuplicates()

@@ -1,0 +1,70 @@
+"""Helpers to run reference SQL in DuckDB and compare results with Spark."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = ("road_readings", "raw_observations", "load_runs", "check_results", "load_marks",
+          "model_test_results", "archive_files")
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duckdb_rows(tables_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("f", "nan")
+        if math.isinf(v):
+            return ("f", str(v))
+        return ("f", float(f"{v:.9g}"))
+    if isinstance(v, decimal.Decimal):
+        return ("d", str(v.normalize()) if v == v.to_integral() else str(v))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("i", v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def spark_rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def normalized(rows):
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def diff(spark_result, duck_result, limit: int = 5):
+    """Rows only in Spark and rows only in DuckDB (as multisets)."""
+    a, b = normalized(spark_result), normalized(duck_result)
+    only_a = list((a - b).elements())[:limit]
+    only_b = list((b - a).elements())[:limit]
+    return only_a, only_b
