@@ -342,3 +342,142 @@ def congestion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.batch_reconciliation(read_table(spark, tables_dir, "load_runs"),
                                         raw(spark, tables_dir))
+
+
+# -------------------------------------------------------------------- jobs
+
+def fresh_warehouse(spark: SparkSession, tables_dir: str):
+    """A new warehouse below the shared folder, seeded with the stored raw
+    table, ledger, check results and marks of ``tables_dir``."""
+    from roadmart.session import new_work_dir
+    from roadmart.sources.warehouse import Warehouse
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.seed(raw(spark, tables_dir), read_table(spark, tables_dir, "load_runs"),
+            read_table(spark, tables_dir, "check_results"),
+            read_table(spark, tables_dir, "load_marks"))
+    return wh
+
+
+def load_or_keep(wh, source: DataFrame, params, stop_after: str | None = None):
+    """Run a load; a refused or failed load leaves the tables as they were
+    (its quarantine aside), which is what the caller then reads."""
+    from roadmart.plans.ingest import run_load
+    try:
+        return run_load(wh, source, params, stop_after)
+    except validate.LoadRefused:
+        return None
+
+
+def replay_params(**overrides):
+    from roadmart.plans.ingest import LoadParams
+    base = dict(batch_id=REPLAY_BATCH_ID, ingested_at=REPLAY_INGESTED_AT,
+                started_at=REPLAY_STARTED_AT, finished_at=REPLAY_FINISHED_AT)
+    base.update(overrides)
+    return LoadParams(**base)
+
+
+def ingest_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark, tables_dir)
+    load_or_keep(wh, load_source(spark, tables_dir), replay_params(full_refresh=True))
+    return wh.raw()
+
+
+def ingest_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark, tables_dir)
+    load_or_keep(wh, load_source(spark, tables_dir), replay_params())
+    return wh.raw()
+
+
+def ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = fresh_warehouse(spark, tables_dir)
+    load_or_keep(wh, load_source(spark, tables_dir),
+                 replay_params(start=MARCH_2016[0], end=MARCH_2016[1]))
+    return wh.raw()
+
+
+def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An incremental load stopped right after its raw-table write, then run
+    again to completion."""
+    wh = fresh_warehouse(spark, tables_dir)
+    source = load_source(spark, tables_dir)
+    load_or_keep(wh, source, replay_params(), stop_after="raw")
+    load_or_keep(wh, source, replay_params())
+    return wh.raw()
+
+
+def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incremental window's accepted rows merged into the raw table."""
+    from roadmart.plans.ingest import raw_rows
+    wh = fresh_warehouse(spark, tables_dir)
+    start = incremental_start(mark_value(spark, tables_dir))
+    tagged = validate.tag_batch(load_source(spark, tables_dir), start, None)
+    rows = raw_rows(validate.clean_from_tagged(tagged), replay_params())
+    months = [r[0] for r in rows.select(F.date_format("observed_at", "yyyy-MM")).distinct().collect()]
+    wh.merge_raw(lambda target: merge.upsert(target, rows), months, REPLAY_BATCH_ID, None)
+    return wh.raw()
+
+
+def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows of the whole load source written under their batch's
+    folder and read back."""
+    from roadmart.session import new_work_dir
+    from roadmart.sources.warehouse import Warehouse
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    tagged = validate.tag_batch(load_source(spark, tables_dir))
+    wh.write_quarantine(validate.rejected_from_tagged(tagged), REPLAY_QUARANTINE_BATCH_ID)
+    return wh.quarantine(REPLAY_QUARANTINE_BATCH_ID)
+
+
+def advance_mark(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE,
+                 since=datetime(2018, 1, 1)) -> DataFrame:
+    """The marks after a load whose window starts at ``since``."""
+    from roadmart.session import new_work_dir
+    from roadmart.sources.warehouse import Warehouse
+    tagged = validate.tag_batch(load_source(spark, tables_dir), since, None)
+    newest = validate.clean_from_tagged(tagged).agg(F.max("observed_at")).first()[0]
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    marks = read_table(spark, tables_dir, "load_marks")
+    wh.put_marks(marks)
+    wh.put_marks(merge.advance_mark(wh.marks(), pipeline, newest, REPLAY_BATCH_ID,
+                                    REPLAY_INGESTED_AT).where(F.col("pipeline_name") == pipeline))
+    return wh.marks()
+
+
+def load_observability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result record of an incremental load; its five gauges are written
+    beside the warehouse as a side output."""
+    from roadmart.plans.ingest import result_record, run_load
+    wh = fresh_warehouse(spark, tables_dir)
+    result = run_load(wh, load_source(spark, tables_dir), replay_params())
+    record = result_record(result)
+    schema = ("status string, pipeline_name string, batch_id string, run_mode string, "
+              "requested_start_at timestamp_ntz, effective_start_at timestamp_ntz, "
+              "end_at timestamp_ntz, watermark_before_run timestamp_ntz, started_at timestamp, "
+              "finished_at timestamp, source_rows bigint, window_rows bigint, "
+              "accepted_rows bigint, rejected_rows bigint, rejection_rate double, "
+              "distinct_observations bigint, min_observed_at timestamp_ntz, "
+              "max_observed_at timestamp_ntz, warehouse_raw_rows bigint, "
+              "warehouse_min_at timestamp_ntz, warehouse_max_at timestamp_ntz")
+    out = spark.createDataFrame([record], schema)
+    out.write.mode("overwrite").parquet(wh.path("load_results", f"batch_id={REPLAY_BATCH_ID}"))
+    reports.load_metrics(out, out).write.mode("overwrite").parquet(
+        wh.path("load_metrics", f"batch_id={REPLAY_BATCH_ID}"))
+    return spark.read.parquet(wh.path("load_results", f"batch_id={REPLAY_BATCH_ID}"))
+
+
+def model_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model rebuilt from the stored raw table; returns the new fact."""
+    from roadmart.plans.build import refresh_models
+    wh = fresh_warehouse(spark, tables_dir)
+    return refresh_models(wh, full_rebuild=True).fact
+
+
+def dashboard_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's run summary; its tables are written as side outputs."""
+    from roadmart.plans.dashboard import dashboard_extract as extract
+    from roadmart.session import new_work_dir
+    from roadmart.sources.warehouse import Warehouse
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    s = staged(spark, tables_dir)
+    f = models.fact_rows(s)
+    return extract(wh, f, models.weather_impact(f, models.dim_weather(s)))

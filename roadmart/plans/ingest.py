@@ -1,14 +1,32 @@
-"""The ingest job: validate, quarantine, gate, merge, ledger, checks, mark."""
+"""The ingest job: validate, quarantine, gate, merge, ledger, checks, mark.
+
+One load reads the landed source, cuts its processing window, validates
+every row, writes the rejected rows to the batch's quarantine folder, gates
+the batch, and only then writes: the raw table (replaced on a full refresh,
+merged by id otherwise), the ledger row (first write wins), the three check
+rows (replaced per batch) and, last, the high-water mark.  Each write is
+safe to repeat, so a stopped load is finished by running it again.
+
+Only one-row summaries reach the driver: the mark, the batch summary, the
+gate verdicts and the list of event months the batch touches.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions import ntz_literal, utc_literal
-from roadmart.schemas import RUNS_COLUMNS
+from roadmart.operators import merge, reports, validate
+from roadmart.schemas import (
+    DEFAULT_LOOKBACK_HOURS, DEFAULT_PIPELINE, EMPTY_WINDOW_MESSAGE, GATE_FAILED_MESSAGE,
+    RAW_COLUMNS, RUNS_COLUMNS,
+)
+from roadmart.sources.warehouse import Warehouse
 
 
 def ledger_row(summary: DataFrame, batch_id: str, pipeline: str, full_refresh: bool,
@@ -30,3 +48,150 @@ def ledger_row(summary: DataFrame, batch_id: str, pipeline: str, full_refresh: b
         F.lit("success").alias("status"),
     )
     return row.select(*RUNS_COLUMNS)
+
+
+@dataclass(frozen=True)
+class LoadParams:
+    """Parameters of one load.  Clocks and the batch id are passed in, so a
+    rerun of the same load writes the same rows."""
+
+    batch_id: str
+    ingested_at: datetime
+    started_at: datetime
+    finished_at: datetime
+    pipeline: str = DEFAULT_PIPELINE
+    start: datetime | None = None
+    end: datetime | None = None
+    full_refresh: bool = False
+    lookback_hours: int = DEFAULT_LOOKBACK_HOURS
+    include_file_in_id: bool = True
+
+
+@dataclass
+class LoadResult:
+    """What a load reports: parameters, the mark before the run, the
+    effective window, the batch summary and the stored table's profile."""
+
+    params: LoadParams
+    watermark_before: datetime | None
+    effective_start: datetime | None
+    effective_end: datetime | None
+    summary: dict
+    profile: dict
+    checks: list
+
+
+#: The steps of a load, in the order they write.
+STEPS = ("quarantine", "raw", "checks", "ledger", "mark")
+
+
+def stored_mark(wh: Warehouse, pipeline: str):
+    row = merge.current_mark(wh.marks(), pipeline).first()
+    return row["last_event_at"] if row else None
+
+
+def effective_bounds(params: LoadParams, mark):
+    """An explicit start wins; else the mark minus the lookback, except that
+    a full refresh ignores the mark.  The end is taken as given."""
+    start = params.start
+    if start is None and not params.full_refresh and mark is not None:
+        start = mark - timedelta(hours=params.lookback_hours)
+    return start, params.end
+
+
+def raw_rows(clean: DataFrame, params: LoadParams) -> DataFrame:
+    """Accepted rows in the raw table's shape, stamped with the batch."""
+    return clean.select(
+        "observation_id", "observed_at", "holiday", "temp_kelvin", "rain_1h", "snow_1h",
+        "clouds_all", "weather_main", "weather_description", "traffic_volume",
+        "source_row_number", F.lit(params.batch_id).alias("batch_id"),
+        utc_literal(params.ingested_at).alias("ingested_at"),
+    ).select(*RAW_COLUMNS)
+
+
+def run_load(wh: Warehouse, source: DataFrame, params: LoadParams,
+             stop_after: str | None = None) -> LoadResult:
+    """Run one load of ``source`` (the loader's view of the landing) into
+    the warehouse ``wh``.
+
+    Raises :class:`validate.LoadRefused` when the window holds no accepted
+    rows (nothing is written) or a gate check fails (only the quarantine is
+    written).  ``stop_after`` ends the run after the named write step, as
+    an interrupted run would; rerunning without it finishes the load.
+    """
+    spark = wh.spark
+    mark = stored_mark(wh, params.pipeline)
+    start, end = effective_bounds(params, mark)
+    tagged = validate.tag_batch(source, start, end, params.include_file_in_id)
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summary_df = validate.batch_summary(tagged)
+        summary = summary_df.first().asDict()
+        if summary["window_rows"] == 0 or summary["accepted_rows"] == 0:
+            raise validate.LoadRefused(EMPTY_WINDOW_MESSAGE, [summary])
+
+        wh.write_quarantine(validate.rejected_from_tagged(tagged), params.batch_id)
+        if stop_after == "quarantine":
+            return _partial(params, mark, start, end, summary)
+
+        gate_df = validate.quality_gate(spark.createDataFrame([summary], summary_df.schema),
+                                        params.batch_id)
+        gate = [r.asDict() for r in gate_df.collect()]
+        if not all(r["passed"] for r in gate):
+            raise validate.LoadRefused(GATE_FAILED_MESSAGE, gate)
+
+        rows = raw_rows(validate.clean_from_tagged(tagged), params)
+        if params.full_refresh:
+            wh.replace_raw(rows)
+        else:
+            months = [r[0] for r in rows.select(F.date_format("observed_at", "yyyy-MM"))
+                      .distinct().collect()]
+            base = wh.marks().where(F.col("pipeline_name") == params.pipeline).select(
+                "last_batch_id").first()
+            wh.merge_raw(lambda target: merge.upsert(target, rows), months, params.batch_id,
+                         base[0] if base else None)
+        if stop_after == "raw":
+            return _partial(params, mark, start, end, summary)
+
+        wh.upsert_checks(gate_df)
+        if stop_after == "checks":
+            return _partial(params, mark, start, end, summary)
+
+        ledger = ledger_row(spark.createDataFrame([summary], summary_df.schema), params.batch_id,
+                            params.pipeline, params.full_refresh, params.started_at,
+                            params.finished_at, start, end)
+        wh.insert_run(ledger, params.batch_id)
+        if stop_after == "ledger":
+            return _partial(params, mark, start, end, summary)
+
+        wh.put_marks(merge.advance_mark(wh.marks(), params.pipeline, summary["max_observed_at"],
+                                        params.batch_id, params.ingested_at)
+                     .where(F.col("pipeline_name") == params.pipeline))
+        profile = reports.table_profile(wh.raw()).first().asDict()
+        return LoadResult(params, mark, start, end, summary, profile, gate)
+    finally:
+        tagged.unpersist()
+
+
+def _partial(params, mark, start, end, summary) -> LoadResult:
+    return LoadResult(params, mark, start, end, summary, {}, [])
+
+
+def result_record(result: LoadResult) -> dict:
+    """The load's published result: run parameters, batch summary, profile."""
+    p = result.params
+    record = {
+        "status": "success",
+        "pipeline_name": p.pipeline,
+        "batch_id": p.batch_id,
+        "run_mode": "full_refresh" if p.full_refresh else "incremental",
+        "requested_start_at": p.start,
+        "effective_start_at": result.effective_start,
+        "end_at": result.effective_end,
+        "watermark_before_run": result.watermark_before,
+        "started_at": p.started_at,
+        "finished_at": p.finished_at,
+    }
+    record.update(result.summary)
+    record.update(result.profile)
+    return record
