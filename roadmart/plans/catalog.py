@@ -481,3 +481,104 @@ def dashboard_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = staged(spark, tables_dir)
     f = models.fact_rows(s)
     return extract(wh, f, models.weather_impact(f, models.dim_weather(s)))
+
+
+# ---------------------------------------------------------------- archives
+
+def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "archive_files")
+
+
+def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.sources import archives
+    return archives.file_manifest(_archives(spark, tables_dir))
+
+
+def changed_files(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    from roadmart.sources import archives
+    return archives.changed_files(_archives(spark, tables_dir), force)
+
+
+def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.sources import archives
+    return archives.archive_rows(archives.unpack(_archives(spark, tables_dir)))
+
+
+def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.sources import archives
+    return archives.missing_columns(archives.unpack(_archives(spark, tables_dir)))
+
+
+def row_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.sources import archives
+    rows = archives.archive_rows(archives.unpack(_archives(spark, tables_dir)))
+    return rows.select("path", "modification_time",
+                       F.col("line_number").alias("source_row_number"), "date_time")
+
+
+def archive_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows of the changed archive versions; the manifest, errors and
+    refusals are written beside them as side outputs."""
+    from roadmart.session import new_work_dir
+    from roadmart.sources import archives
+    out = new_work_dir(spark, "intake")
+    rows, manifest, errors, refused = archives.archive_intake(_archives(spark, tables_dir))
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
+    errors.write.mode("overwrite").parquet(f"{out}/errors")
+    refused.write.mode("overwrite").parquet(f"{out}/refused")
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_warehouse(spark: SparkSession, tables_dir: str, seed_raw: bool):
+    from roadmart.session import new_work_dir
+    from roadmart.sources.warehouse import Warehouse
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    if seed_raw:
+        wh.replace_raw(raw(spark, tables_dir))
+    return wh
+
+
+def _readings_stream(spark: SparkSession, tables_dir: str):
+    from roadmart.streaming.ingest_stream import readings_stream
+    return readings_stream(spark, tables_dir, readings(spark, tables_dir).schema,
+                           pattern="road_readings.parquet")
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.streaming import ingest_stream
+    wh = _stream_warehouse(spark, tables_dir, seed_raw=True)
+    ingest_stream.run_stream(_readings_stream(spark, tables_dir),
+                             lambda b, e: ingest_stream.ingest_batch(wh, b, e),
+                             wh.path("_checkpoints", "stream_ingest"))
+    return wh.raw()
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.streaming import ingest_stream
+    wh = _stream_warehouse(spark, tables_dir, seed_raw=False)
+    ingest_stream.run_stream(
+        _readings_stream(spark, tables_dir),
+        lambda b, e: ingest_stream.quarantine_batch(wh, ingest_stream._validated(b)),
+        wh.path("_checkpoints", "stream_quarantine"))
+    return ingest_stream.stream_quarantine_rows(wh)
+
+
+def stream_event_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.streaming import ingest_stream
+    wh = _stream_warehouse(spark, tables_dir, seed_raw=False)
+    ingest_stream.run_stream(_readings_stream(spark, tables_dir),
+                             lambda b, e: ingest_stream.mark_batch(wh, b),
+                             wh.path("_checkpoints", "stream_event_mark"))
+    return ingest_stream.event_mark(wh)
+
+
+def stream_hourly_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from roadmart.streaming.hourly_stream import maintain_hourly_mart
+    wh = _stream_warehouse(spark, tables_dir, seed_raw=False)
+    stream = (spark.readStream.schema(raw(spark, tables_dir).schema)
+              .option("pathGlobFilter", "raw_observations.parquet").parquet(tables_dir))
+    maintain_hourly_mart(wh, stream, wh.path("_checkpoints", "stream_hourly"))
+    return wh.model("hourly_patterns_stream")
