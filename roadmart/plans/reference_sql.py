@@ -118,7 +118,7 @@ ids AS (
   FROM clean
 )"""
 
-_STAGING = """
+_STAGING_TEMPLATE = """
 stg AS (
   SELECT observation_id, observed_at,
     CAST(observed_at AS DATE) AS observation_date,
@@ -136,10 +136,11 @@ stg AS (
     CASE WHEN traffic_volume >= 4000 THEN 'heavy'
          WHEN traffic_volume >= 2000 THEN 'moderate' ELSE 'light' END AS traffic_state,
     source_row_number, batch_id, ingested_at
-  FROM raw_observations
+  FROM {raw}
 )"""
+_STAGING = _STAGING_TEMPLATE.format(raw="raw_observations")
 
-_FACT = _STAGING + """,
+_FACT_TEMPLATE = """,
 fct AS (
   SELECT observation_id, observed_at, observation_date, hour_of_day, iso_day_of_week,
     is_weekend, holiday, weather_key, temp_celsius, rain_1h, snow_1h, clouds_all,
@@ -157,6 +158,7 @@ dim_date AS (
     isodow(observation_date) IN (6, 7) AS is_weekend
   FROM stg
 )"""
+_FACT = _STAGING + _FACT_TEMPLATE
 
 _HEAVY = "count(*) FILTER (WHERE traffic_state = 'heavy')"
 
@@ -505,6 +507,197 @@ SELECT file_name, site_id, landings, first_landed_at, last_landed_at, latest_row
 FROM per_file WHERE landings >= 2 OR listed_twice > 0
 """
 
+# -------------------------------------------------------------- loads
+
+_MARK = ("(SELECT max(last_event_at) - INTERVAL 24 HOUR FROM load_marks "
+         "WHERE pipeline_name = 'road_ingest_main')")
+_BATCH = "'b0000000000000000000000000000001'"
+_LOADED_AT = "TIMESTAMPTZ '2019-01-15 00:00:00+00'"
+
+
+def _in_window(start: str | None, end: str | None) -> str:
+    if start is None and end is None:
+        return "true"
+    parts = ["observed_at IS NOT NULL"]
+    if start is not None:
+        parts.append(f"({start} IS NULL OR observed_at >= {start})" if start == _MARK
+                     else f"observed_at >= {start}")
+    if end is not None:
+        parts.append(f"observed_at <= {end}")
+    return " AND ".join(parts)
+
+
+def _load(start: str | None, end: str | None, gated: bool = True, full: bool = False) -> str:
+    """Raw table after a load over a window (upsert, or replace when full)."""
+    w = _in_window(start, end)
+    gate = (f"""(SELECT round_even(count(rejection_reason)::DOUBLE / greatest(count(*), 1), 6) < 0.01
+                  AND count(*) - count(rejection_reason) > 0 FROM validated WHERE {w})"""
+            if gated else "true")
+    ctes = _IDS + f""",
+upd AS (SELECT * FROM ids WHERE {w} AND {gate}),
+loaded AS (
+  SELECT u.observation_id, u.observed_at, u.holiday, u.temp_kelvin, u.rain_1h, u.snow_1h,
+    u.clouds_all, u.weather_main, u.weather_description, u.traffic_volume,
+    {'u.source_row_number' if full else 'coalesce(r.source_row_number, u.source_row_number)'}
+      AS source_row_number,
+    {_BATCH} AS batch_id, {_LOADED_AT} AS ingested_at
+  FROM upd u LEFT JOIN raw_observations r USING (observation_id)
+),
+after_load AS (
+  SELECT * FROM raw_observations
+  WHERE {'NOT ' + gate if full else 'observation_id NOT IN (SELECT observation_id FROM upd)'}
+  UNION ALL SELECT * FROM loaded
+)"""
+    return ctes
+
+
+INGEST_INCREMENTAL = _with(_load(_MARK, None), "SELECT * FROM after_load")
+INGEST_RESTART = INGEST_INCREMENTAL
+UPSERT_OBSERVATIONS = _with(_load(_MARK, None, gated=False), "SELECT * FROM after_load")
+INGEST_FULL_REFRESH = _with(_load(None, None, full=True), "SELECT * FROM after_load")
+INGEST_BACKFILL = _with(_load("TIMESTAMP '2016-03-01 00:00:00'", "TIMESTAMP '2016-03-31 23:00:00'"),
+                        "SELECT * FROM after_load")
+
+DAILY_WAREHOUSE_RUN = _with(_load(_MARK, None) + "," + _STAGING_TEMPLATE.format(raw="after_load")
+                            + _FACT_TEMPLATE, f"""
+SELECT count(*) AS observations, min(observation_date) AS min_date,
+  max(observation_date) AS max_date,
+  {_round('sum(traffic_volume)', 'count(*)', 0)} AS avg_traffic_volume,
+  {_round(_HEAVY, 'count(*)', 1, 100)} AS heavy_traffic_rate
+FROM fct
+""")
+
+INCREMENTAL_WINDOW = _with(_VALIDATED, f"""
+SELECT file_name, line_number, observed_at, rejection_reason FROM validated
+WHERE {_in_window(_MARK, None)}
+""")
+
+BACKFILL_WINDOW = _with(_VALIDATED, """
+SELECT file_name, line_number, observed_at,
+  TIMESTAMP '2016-03-01 00:00:00' AS effective_start, TIMESTAMP '2016-03-31 23:00:00' AS effective_end
+FROM validated
+WHERE observed_at BETWEEN TIMESTAMP '2016-03-01 00:00:00' AND TIMESTAMP '2016-03-31 23:00:00'
+""")
+
+NONEMPTY_GUARD = _with(_VALIDATED, """
+SELECT count(*) AS window_rows, count(*) - count(rejection_reason) AS accepted_rows,
+  count(*) > 0 AND count(*) - count(rejection_reason) > 0 AS passed,
+  CASE WHEN count(*) > 0 AND count(*) - count(rejection_reason) > 0 THEN NULL
+       ELSE 'No valid rows fall inside the requested processing window' END AS message
+FROM validated WHERE observed_at >= TIMESTAMP '2030-01-01 00:00:00'
+""")
+
+_SUMMARY_ALL = """
+summary AS (
+  SELECT count(*) AS window_rows, count(*) - count(rejection_reason) AS accepted_rows,
+    count(rejection_reason) AS rejected_rows,
+    round_even(count(rejection_reason)::DOUBLE / greatest(count(*), 1), 6) AS rejection_rate,
+    (SELECT count(DISTINCT observation_id) FROM ids) AS distinct_observations
+  FROM validated
+)"""
+
+QUALITY_GATE = _with(_IDS + "," + _SUMMARY_ALL, f"""
+SELECT {_BATCH} AS batch_id, 'rejection_rate_below_1_percent' AS check_name,
+  CAST(rejection_rate AS DECIMAL(18,6)) AS check_value, CAST(0.01 AS DECIMAL(18,6)) AS threshold,
+  rejection_rate < 0.01 AS passed FROM summary
+UNION ALL SELECT {_BATCH}, 'accepted_rows_positive', CAST(accepted_rows AS DECIMAL(18,6)),
+  CAST(1 AS DECIMAL(18,6)), accepted_rows > 0 FROM summary
+UNION ALL SELECT {_BATCH}, 'observation_ids_are_unique', CAST(distinct_observations AS DECIMAL(18,6)),
+  CAST(accepted_rows AS DECIMAL(18,6)), distinct_observations = accepted_rows FROM summary
+""")
+
+LOAD_METRICS = _with(_IDS + "," + _SUMMARY_ALL, """
+SELECT 'traffic_ingestion_rows' AS metric, 'source' AS state, CAST(window_rows AS DOUBLE) AS value
+  FROM summary
+UNION ALL SELECT 'traffic_ingestion_rows', 'accepted', CAST(accepted_rows AS DOUBLE) FROM summary
+UNION ALL SELECT 'traffic_ingestion_rows', 'rejected', CAST(rejected_rows AS DOUBLE) FROM summary
+UNION ALL SELECT 'traffic_ingestion_rejection_rate', NULL, rejection_rate FROM summary
+UNION ALL SELECT 'traffic_warehouse_raw_rows', NULL, CAST(count(*) AS DOUBLE) FROM raw_observations
+""")
+
+RUN_RECORD = _with(_VALIDATED, f"""
+SELECT {_BATCH} AS batch_id, 'road_ingest_main' AS pipeline_name, 'incremental' AS run_mode,
+  TIMESTAMPTZ '2019-01-15 00:00:00+00' AS started_at, TIMESTAMPTZ '2019-01-15 00:10:00+00' AS finished_at,
+  (SELECT count(*) FROM validated) AS source_rows,
+  count(*) AS window_rows, count(*) - count(rejection_reason) AS accepted_rows,
+  count(rejection_reason) AS rejected_rows,
+  CAST(round_even(count(rejection_reason)::DOUBLE / greatest(count(*), 1), 6) AS DECIMAL(10,6))
+    AS rejection_rate,
+  {_MARK} AS start_at, CAST(NULL AS TIMESTAMP) AS end_at, 'success' AS status
+FROM validated WHERE {_in_window(_MARK, None)}
+""")
+
+LATE_ROWS = _with(_VALIDATED, f"""
+SELECT file_name, max(site_id) AS site_id, max(landed_at) AS landed_at, count(*) AS late_rows,
+  min(observed_at) AS oldest_observed_at, max(observed_at) AS newest_late_observed_at
+FROM validated WHERE observed_at IS NOT NULL AND observed_at < {_MARK}
+GROUP BY file_name
+""")
+
+ADVANCE_MARK = _with(_CLEAN, f"""
+SELECT 'road_ingest_main' AS pipeline_name,
+  greatest((SELECT max(last_event_at) FROM load_marks WHERE pipeline_name = 'road_ingest_main'),
+           (SELECT max(observed_at) FROM clean
+            WHERE observed_at >= TIMESTAMP '2018-01-01 00:00:00')) AS last_event_at,
+  {_BATCH} AS last_batch_id, {_LOADED_AT} AS updated_at
+UNION ALL
+SELECT * FROM load_marks WHERE pipeline_name <> 'road_ingest_main'
+""")
+
+QUARANTINE_SINK = _with(_VALIDATED, """
+SELECT holiday, temp, rain_1h, snow_1h, clouds_all, weather_main, weather_description, date_time,
+  traffic_volume, file_name, site_id, landed_at, line_number AS source_row_number, observed_at,
+  rejection_reason, 'q0000000000000000000000000000001' AS batch_id
+FROM validated WHERE rejection_reason IS NOT NULL
+""")
+
+MODEL_FULL_REBUILD = FACT_ROWS
+MODEL_REFRESH = FACT_ROWS
+FACT_MERGE = FACT_ROWS
+
+DASHBOARD_EXTRACT = _with(_FACT, f"""
+SELECT 'success' AS status, count(*) AS observations, min(observation_date) AS min_date,
+  max(observation_date) AS max_date,
+  CAST({_round('sum(traffic_volume)', 'count(*)', 0)} AS DOUBLE) AS avg_traffic_volume,
+  CAST({_round(_HEAVY, 'count(*)', 1, 100)} AS DOUBLE) AS heavy_traffic_rate
+FROM fct
+""")
+
+_ALL_LANDINGS = f"""
+landings AS (SELECT DISTINCT * FROM road_readings),
+lvalid AS (
+  SELECT *, {_REASON} AS rejection_reason FROM (
+    SELECT {_PARSED_FIELDS} FROM landings))"""
+
+STREAM_QUARANTINE = _with(_ALL_LANDINGS, """
+SELECT file_name, landed_at, line_number, site_id, rejection_reason
+FROM lvalid WHERE rejection_reason IS NOT NULL
+""")
+
+STREAM_EVENT_MARK = _with(_ALL_LANDINGS, """
+SELECT count(DISTINCT (file_name, landed_at)) AS deliveries, count(*) AS rows_seen,
+  count(*) - count(rejection_reason) AS rows_accepted,
+  max(observed_at) FILTER (WHERE rejection_reason IS NULL) AS last_event_at,
+  max(landed_at) AS last_landed_at
+FROM lvalid
+""")
+
+STREAM_HOURLY_PATTERNS = HOURLY_PATTERNS
+
+FILE_MANIFEST = """
+SELECT path, modification_time, CAST(octet_length(content) AS BIGINT) AS bytes,
+  sha256(content) AS sha256
+FROM archive_files
+"""
+
+CHANGED_FILES = """
+WITH m AS (SELECT path, modification_time, sha256(content) AS sha256 FROM archive_files),
+l AS (SELECT *, lag(sha256) OVER (PARTITION BY path ORDER BY modification_time) AS prev FROM m)
+SELECT path, modification_time, sha256,
+  CASE WHEN prev IS NULL THEN 'new' ELSE 'changed' END AS reason
+FROM l WHERE prev IS NULL OR prev <> sha256
+"""
+
 #: Queries with a reference statement, by query name.
 BY_QUERY = {
     "parse_times": PARSE_TIMES,
@@ -547,4 +740,28 @@ BY_QUERY = {
     "quality_history": QUALITY_HISTORY,
     "current_mark": CURRENT_MARK,
     "batch_reconciliation": BATCH_RECONCILIATION,
+    "ingest_incremental": INGEST_INCREMENTAL,
+    "ingest_restart": INGEST_RESTART,
+    "upsert_observations": UPSERT_OBSERVATIONS,
+    "ingest_full_refresh": INGEST_FULL_REFRESH,
+    "ingest_backfill": INGEST_BACKFILL,
+    "daily_warehouse_run": DAILY_WAREHOUSE_RUN,
+    "incremental_window": INCREMENTAL_WINDOW,
+    "backfill_window": BACKFILL_WINDOW,
+    "nonempty_guard": NONEMPTY_GUARD,
+    "quality_gate": QUALITY_GATE,
+    "load_metrics": LOAD_METRICS,
+    "run_record": RUN_RECORD,
+    "late_rows": LATE_ROWS,
+    "advance_mark": ADVANCE_MARK,
+    "quarantine_sink": QUARANTINE_SINK,
+    "model_full_rebuild": MODEL_FULL_REBUILD,
+    "model_refresh": MODEL_REFRESH,
+    "fact_merge": FACT_MERGE,
+    "dashboard_extract": DASHBOARD_EXTRACT,
+    "stream_quarantine": STREAM_QUARANTINE,
+    "stream_event_mark": STREAM_EVENT_MARK,
+    "stream_hourly_patterns": STREAM_HOURLY_PATTERNS,
+    "file_manifest": FILE_MANIFEST,
+    "changed_files": CHANGED_FILES,
 }
