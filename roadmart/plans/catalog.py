@@ -582,3 +582,21 @@ def stream_hourly_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
               .option("pathGlobFilter", "raw_observations.parquet").parquet(tables_dir))
     maintain_hourly_mart(wh, stream, wh.path("_checkpoints", "stream_hourly"))
     return wh.model("hourly_patterns_stream")
+
+
+def daily_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after catching up every landing day since the mark."""
+    from roadmart.plans.catchup import catch_up
+    wh = fresh_warehouse(spark, tables_dir)
+    catch_up(wh, readings(spark, tables_dir))
+    return wh.raw()
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of a volume model trained on the earlier
+    readings of the stored raw table, with the hour-mean baseline."""
+    from roadmart.operators import forecast
+    s = staged(spark, tables_dir)
+    fact_with_labels = models.fact_rows(s).join(
+        s.select("observation_id", "weather_main"), "observation_id")
+    return forecast.train(fact_with_labels).holdout

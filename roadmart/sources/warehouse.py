@@ -169,9 +169,12 @@ class Warehouse:
         if made_here:
             self._remove_own(stage)
 
-    def write_quarantine(self, rejected: DataFrame, batch_id: str) -> None:
-        rows = rejected.withColumn("batch_id", F.lit(batch_id)).select(*QUARANTINE.fieldNames())
-        self._write_partitions(rows, "quarantine", "batch_id")
+    def write_quarantine(self, rejected: DataFrame, batch_id: str | None) -> None:
+        """Replace the quarantine of ``batch_id`` (or of every batch id the
+        rows carry, when None)."""
+        if batch_id is not None:
+            rejected = rejected.withColumn("batch_id", F.lit(batch_id))
+        self._write_partitions(rejected.select(*QUARANTINE.fieldNames()), "quarantine", "batch_id")
 
     def insert_run(self, row: DataFrame, batch_id: str) -> bool:
         """Add the batch's ledger row unless the batch is already recorded."""
@@ -180,6 +183,11 @@ class Warehouse:
         self._write_partitions(row.select(*RUNS.fieldNames()), "load_runs", "batch_id")
         return True
 
+    def insert_runs(self, rows: DataFrame) -> None:
+        """Add ledger rows whose batch is not recorded yet (first write wins)."""
+        fresh = rows.join(self.runs().select("batch_id"), "batch_id", "left_anti")
+        self._write_partitions(fresh.select(*RUNS.fieldNames()), "load_runs", "batch_id")
+
     def upsert_checks(self, rows: DataFrame) -> None:
         """Replace the check rows of the batches present in ``rows``."""
         self._write_partitions(rows.select(*CHECKS.fieldNames()), "check_results", "batch_id")
