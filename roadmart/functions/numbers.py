@@ -55,15 +55,37 @@ def ratio_half_even_double(numerator: Column, denominator: Column, digits: int)
     return F.bround(numerator.cast("double") / denominator.cast("double"), digits)
 
 
+def _significant_digits(text: Column) -> Column:
+    """Number of significant digits in a Java double text."""
+    mantissa = F.substring_index(F.upper(text), "E", 1)
+    digits = F.translate(mantissa, "-.", "")
+    return F.length(F.rtrim(F.ltrim(digits, F.lit("0")), F.lit("0")))
+
+
+def _shortest_text(col: Column) -> Column:
+    """Shortest round-tripping text of a double.
+
+    The JVM's ``Double.toString`` (Java 17) is occasionally one digit longer
+    than necessary for 16- and 17-digit values; for those the text one
+    significant digit shorter is kept when it reads back as the same double.
+    (Subnormal doubles, below 2.3e-308, can keep the extra digit.)
+    """
+    java = col.cast("string")
+    n = _significant_digits(java)
+    shorter = (F.when(n == 17, F.format_string("%.15e", col))
+               .when(n == 16, F.format_string("%.14e", col)))
+    return F.when(shorter.cast("double") == col, shorter).otherwise(java)
+
+
 def plain_decimal_text(col: Column) -> Column:
     """Shortest decimal text of a double, with a point and no exponent.
 
     ``280.0``, ``0.25``, ``0.0005``, ``10000000.0``; infinities print as
-    ``inf``/``-inf`` and NaN as ``nan``.  Spark prints very large and very
-    small doubles in exponent form (``5.0E-4``), so the mantissa digits are
+    ``inf``/``-inf`` and NaN as ``nan``.  Very large and very small doubles
+    come out in exponent form (``5.0E-4``), so the mantissa digits are
     shifted around the point here, inside the JVM.
     """
-    s = col.cast("string")
+    s = F.upper(_shortest_text(col))
     mantissa = F.substring_index(s, "E", 1)
     exponent = F.substring_index(s, "E", -1).cast("int")
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions import (
-    iso_day_of_week, is_weekend_day, plain_decimal_text, ratio_half_away, weather_key,
+    iso_day_of_week, is_weekend_day, ratio_half_away, weather_key,
 )
 from roadmart.schemas import FACT_COLUMNS, HEAVY_VOLUME, MODERATE_VOLUME
 
@@ -26,10 +26,12 @@ def traffic_state(volume) -> F.Column:
 
 
 def celsius(kelvin) -> F.Column:
-    """Kelvin, taken as its shortest decimal text, minus 273.15, rounded half
-    away from zero to 2 decimals, as decimal(5,2).  Decimal subtraction keeps
-    280.0 K at exactly 6.85."""
-    exact = plain_decimal_text(kelvin).cast("decimal(38,20)") - F.lit("273.15").cast("decimal(5,2)")
+    """Kelvin, taken as its decimal text, minus 273.15, rounded half away
+    from zero to 2 decimals, as decimal(5,2).  Decimal subtraction keeps
+    280.0 K at exactly 6.85.  (The JVM's text of a double can carry a
+    sixteenth or seventeenth digit that the shortest text drops; that can
+    never move a value across a rounding boundary at 2 decimals.)"""
+    exact = kelvin.cast("decimal(38,20)") - F.lit("273.15").cast("decimal(5,2)")
     return F.round(exact, 2).cast("decimal(5,2)")
 
 
