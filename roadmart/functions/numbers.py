@@ -65,16 +65,17 @@ def _significant_digits(text: Column) -> Column:
 def _shortest_text(col: Column) -> Column:
     """Shortest round-tripping text of a double.
 
-    The JVM's ``Double.toString`` (Java 17) is occasionally one digit longer
-    than necessary for 16- and 17-digit values; for those the text one
-    significant digit shorter is kept when it reads back as the same double.
-    (Subnormal doubles, below 2.3e-308, can keep the extra digit.)
+    The JVM's ``Double.toString`` (Java 17) sometimes prints 16 to 18
+    significant digits where fewer read back as the same double; for those
+    the shortest of the 14- to 17-digit texts that round-trips is kept.
+    (Subnormal doubles, below 2.3e-308, can keep an extra digit.)
     """
     java = col.cast("string")
-    n = _significant_digits(java)
-    shorter = (F.when(n == 17, F.format_string("%.15e", col))
-               .when(n == 16, F.format_string("%.14e", col)))
-    return F.when(shorter.cast("double") == col, shorter).otherwise(java)
+    candidates = [F.format_string(f"%.{k - 1}e", col) for k in (14, 15, 16, 17)]
+    shortest = java
+    for text in reversed(candidates):
+        shortest = F.when(text.cast("double") == col, text).otherwise(shortest)
+    return F.when(_significant_digits(java) >= 16, shortest).otherwise(java)
 
 
 def plain_decimal_text(col: Column) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import gzip
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -86,10 +87,24 @@ def _unpack_one(path, mtime, content: bytes) -> Iterator[pd.DataFrame]:
         row.update(kind="error", message=f"No .csv.gz member in archive {path}")
         yield pd.DataFrame([row])
         return
+    try:
+        yield from _read_member(zf, path, mtime, member)
+    except (OSError, EOFError, UnicodeDecodeError, zlib.error, pd.errors.ParserError) as exc:
+        row = _empty(path, mtime)
+        row.update(kind="error", member=member,
+                   message=f"Cannot read member {member} of archive {path}: {exc}")
+        yield pd.DataFrame([row])
+
+
+def _read_member(zf: zipfile.ZipFile, path, mtime, member) -> Iterator[pd.DataFrame]:
     with zf.open(member) as raw, gzip.open(raw) as unzipped:
         text = io.TextIOWrapper(unzipped, encoding="utf-8", newline="")
-        reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False,
-                             chunksize=_CHUNK_ROWS)
+        try:
+            reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False,
+                                 chunksize=_CHUNK_ROWS)
+        except pd.errors.EmptyDataError:
+            yield _header_row(path, mtime, member, [])
+            return
         header = None
         offset = 0
         for chunk in reader:

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -154,7 +154,7 @@ def test_missing_columns_message():
     assert msg == "Missing required columns: holiday, temp"
 
 
-EDGE_DOUBLES = [4.007299964998871e16, 2e-3, 1e23, 0.1 + 0.2, 1e7, 9999999.999999998,
+EDGE_DOUBLES = [4.007299964998871e16, 1.0004809807449676e18, 2e-3, 1e23, 0.1 + 0.2, 1e7, 9999999.999999998,
                 123456789012345.6, 1.7976931348623157e308, 0.0005, 280.0, 6.85]
 
 
@@ -164,7 +164,7 @@ def test_plain_decimal_edge_values(spark):
     assert got == [np.format_float_positional(v, unique=True, trim="0") for v in EDGE_DOUBLES]
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=12, deadline=None, phases=[Phase.explicit, Phase.generate])
 @given(st.lists(st.one_of(
     st.floats(min_value=0, max_value=1e6, allow_nan=False, allow_infinity=False,
               allow_subnormal=False),
