@@ -122,6 +122,12 @@ def run_load(wh: Warehouse, source: DataFrame, params: LoadParams,
     spark = wh.spark
     mark = stored_mark(wh, params.pipeline)
     start, end = effective_bounds(params, mark)
+    recorded = (wh.runs().where(F.col("batch_id") == params.batch_id)
+                .select("start_at", "end_at").first())
+    if recorded is not None:
+        # A rerun of a recorded batch processes the window it recorded, so
+        # replaying a finished load rewrites exactly the same rows.
+        start, end = recorded["start_at"], recorded["end_at"]
     tagged = validate.tag_batch(source, start, end, params.include_file_in_id)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
