@@ -1,8 +1,8 @@
-"""Reference SQL for the catalog's queries, written for DuckDB over views
-named after the tables.
+"""SQL statements of what the catalog's queries return, in DuckDB's dialect,
+over views named after the tables.
 
-These are independent statements of what each query returns, used by the
-test suite to cross-check the Spark plans.  Shared pieces (the load source,
+They are written independently of the DataFrame plans and used by the test
+suite to cross-check them.  Shared pieces (the load source,
 the parsed fields, staging) are CTE fragments composed below; each public
 constant is one complete statement named after the query it states.
 """
@@ -698,7 +698,7 @@ SELECT path, modification_time, sha256,
 FROM l WHERE prev IS NULL OR prev <> sha256
 """
 
-#: Queries with a reference statement, by query name.
+#: Queries with a SQL statement, by query name.
 BY_QUERY = {
     "parse_times": PARSE_TIMES,
     "parse_measures": PARSE_MEASURES,

@@ -1,4 +1,4 @@
-"""Helpers to run reference SQL in DuckDB and compare results with Spark."""
+"""Helpers to run SQL statements in DuckDB and compare results with Spark."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-import reference
+import sqlcheck
 from roadmart.operators import validate
 from roadmart.plans import catalog
 from roadmart.plans.build import read_fact, refresh_models
@@ -21,7 +21,7 @@ def _params(**kw):
 
 
 def _state(wh):
-    return {name: reference.normalized(reference.spark_rows(getattr(wh, name)()))
+    return {name: sqlcheck.normalized(sqlcheck.spark_rows(getattr(wh, name)()))
             for name in ("raw", "runs", "checks", "marks", "quarantine")}
 
 
@@ -90,17 +90,17 @@ def test_consecutive_windows_equal_one_load(spark, small):
         run_load(split, source, _params(start=start, end=end, batch_id=f"b{start:%m}".ljust(32, "0")))
     whole = catalog.fresh_warehouse(spark, small)
     run_load(whole, source, _params(start=datetime(2018, 7, 1), end=datetime(2018, 12, 31, 23)))
-    a = reference.normalized(reference.spark_rows(split.raw().select(*cols)))
-    b = reference.normalized(reference.spark_rows(whole.raw().select(*cols)))
+    a = sqlcheck.normalized(sqlcheck.spark_rows(split.raw().select(*cols)))
+    b = sqlcheck.normalized(sqlcheck.spark_rows(whole.raw().select(*cols)))
     assert a == b
 
 
 def test_model_refresh_is_incremental_and_stable(spark, small):
     wh = catalog.fresh_warehouse(spark, small)
     full = refresh_models(wh, full_rebuild=True)
-    fact_rows = reference.normalized(reference.spark_rows(full.fact))
+    fact_rows = sqlcheck.normalized(sqlcheck.spark_rows(full.fact))
     again = refresh_models(wh)
-    assert reference.normalized(reference.spark_rows(again.fact)) == fact_rows
+    assert sqlcheck.normalized(sqlcheck.spark_rows(again.fact)) == fact_rows
     assert again.tests.count() == 15
     run_load(wh, catalog.load_source(spark, small), _params())
     refreshed = refresh_models(wh)

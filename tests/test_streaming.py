@@ -6,7 +6,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-import reference
+import sqlcheck
 from roadmart.plans import catalog
 from roadmart.schemas import RAW
 from roadmart.session import new_work_dir
@@ -66,9 +66,9 @@ def test_ingest_independent_of_grouping_and_restart(spark, small, scratch):
         os.link(f, os.path.join(half_dir, os.path.basename(f)))
     _run(spark, half_dir, schema, ingest, wh=restarted, checkpoint=ckpt)
 
-    expected = reference.normalized(reference.spark_rows(one.raw()))
-    assert reference.normalized(reference.spark_rows(many.raw())) == expected
-    assert reference.normalized(reference.spark_rows(restarted.raw())) == expected
+    expected = sqlcheck.normalized(sqlcheck.spark_rows(one.raw()))
+    assert sqlcheck.normalized(sqlcheck.spark_rows(many.raw())) == expected
+    assert sqlcheck.normalized(sqlcheck.spark_rows(restarted.raw())) == expected
     assert one.raw().count() >= raw.count()
 
 
@@ -84,8 +84,8 @@ def test_quarantine_and_mark_streams(spark, small, scratch):
 
     q1 = ingest_stream.stream_quarantine_rows(_run(spark, scratch, schema, quarantine))
     q2 = ingest_stream.stream_quarantine_rows(_run(spark, scratch, schema, quarantine, max_files=1))
-    assert reference.normalized(reference.spark_rows(q1)) == reference.normalized(
-        reference.spark_rows(q2))
+    assert sqlcheck.normalized(sqlcheck.spark_rows(q1)) == sqlcheck.normalized(
+        sqlcheck.spark_rows(q2))
     assert q1.count() == catalog.stream_quarantine(spark, small).count()
     m1 = ingest_stream.event_mark(_run(spark, scratch, schema, mark, max_files=1)).first()
     m2 = catalog.stream_event_mark(spark, small).first()
@@ -104,5 +104,5 @@ def test_hourly_mart_stream_equals_batch(spark, small, scratch):
     hourly_stream.maintain_hourly_mart(wh, stream, wh.path("_ckpt"))
     got = wh.model("hourly_patterns_stream")
     want = catalog.hourly_patterns(spark, small)
-    assert reference.normalized(reference.spark_rows(got)) == reference.normalized(
-        reference.spark_rows(want.select(*got.columns)))
+    assert sqlcheck.normalized(sqlcheck.spark_rows(got)) == sqlcheck.normalized(
+        sqlcheck.spark_rows(want.select(*got.columns)))
