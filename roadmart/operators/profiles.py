@@ -150,3 +150,29 @@ def approx_distinct_ids(raw: DataFrame, relative_sd: float = 0.005) -> DataFrame
     return agg.select("batch_id", "stored_rows",
                       F.least(F.greatest(F.col("estimate"), F.lit(1)),
                               F.col("stored_rows") * 2).cast("long").alias("approx_distinct_ids"))
+
+
+def landing_latency(parsed: DataFrame, late_after_hours: int = 24,
+                    accuracy: int = 10000) -> DataFrame:
+    """Per site: how long readings take to land after their event time.
+
+    Lag is the landing instant minus the event time read as UTC, in hours,
+    over rows with a valid time.  The median and 95th percentile come from a
+    bounded quantile sketch per site (rank error at most 1/``accuracy`` of
+    the site's rows); the late share is exact.  It tells how long a lookback
+    the incremental window needs.
+    """
+    event_utc = F.to_timestamp(
+        F.concat(F.date_format("observed_at", "yyyy-MM-dd HH:mm:ss"), F.lit("Z")),
+        "yyyy-MM-dd HH:mm:ssX")
+    lag = (F.unix_micros(F.col("landed_at")) - F.unix_micros(event_utc)) / 3.6e9
+    rows = parsed.where(F.col("observed_at").isNotNull()).select("site_id", lag.alias("lag"))
+    agg = rows.groupBy("site_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.percentile_approx("lag", [0.5, 0.95], accuracy).alias("q"),
+        F.count_if(F.col("lag") > late_after_hours).alias("late"),
+    )
+    return agg.select(
+        "site_id", "readings",
+        F.col("q")[0].alias("median_lag_hours"), F.col("q")[1].alias("p95_lag_hours"),
+        ratio_half_away("late", "readings", 1, scale=100, precision=5).alias("late_share_percent"))

@@ -600,3 +600,8 @@ def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact_with_labels = models.fact_rows(s).join(
         s.select("observation_id", "weather_main"), "observation_id")
     return forecast.train(fact_with_labels).holdout
+
+
+def landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the lag from event time to landing over the load source."""
+    return profiles.landing_latency(validate.parsed_time(load_source(spark, tables_dir)))
