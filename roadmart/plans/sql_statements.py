@@ -698,6 +698,72 @@ SELECT path, modification_time, sha256,
 FROM l WHERE prev IS NULL OR prev <> sha256
 """
 
+DATA_TESTS = _with(_FACT + """,
+nn AS (
+  SELECT 'staging' AS model, 'observation_id' AS column_name,
+         count(*) FILTER (WHERE observation_id IS NULL) AS failures FROM stg
+  UNION ALL SELECT 'staging', 'observed_at', count(*) FILTER (WHERE observed_at IS NULL) FROM stg
+  UNION ALL SELECT 'staging', 'weather_key', count(*) FILTER (WHERE weather_key IS NULL) FROM stg
+  UNION ALL SELECT 'staging', 'traffic_volume', count(*) FILTER (WHERE traffic_volume IS NULL) FROM stg
+  UNION ALL SELECT 'dim_weather', 'weather_key', count(*) FILTER (WHERE weather_key IS NULL) FROM dim_weather
+  UNION ALL SELECT 'dim_date', 'date_key', count(*) FILTER (WHERE date_key IS NULL) FROM dim_date
+  UNION ALL SELECT 'fact', 'observation_id', count(*) FILTER (WHERE observation_id IS NULL) FROM fct
+  UNION ALL SELECT 'fact', 'traffic_volume', count(*) FILTER (WHERE traffic_volume IS NULL) FROM fct
+),
+uq AS (
+  SELECT 'staging' AS model, 'observation_id' AS column_name,
+    (SELECT count(*) FROM (SELECT observation_id FROM stg WHERE observation_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'dim_weather', 'weather_key',
+    (SELECT count(*) FROM (SELECT weather_key FROM dim_weather WHERE weather_key IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_date', 'date_key',
+    (SELECT count(*) FROM (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact', 'observation_id',
+    (SELECT count(*) FROM (SELECT observation_id FROM fct WHERE observation_id IS NOT NULL
+                           GROUP BY 1 HAVING count(*) > 1))
+),
+av AS (
+  SELECT 'staging' AS model, 'traffic_state' AS column_name, count(*) AS failures
+  FROM (SELECT DISTINCT traffic_state FROM stg
+        WHERE traffic_state IS NOT NULL AND traffic_state NOT IN ('light', 'moderate', 'heavy'))
+),
+rel AS (
+  SELECT 'fact' AS model, 'weather_key' AS column_name,
+    (SELECT count(*) FROM fct WHERE weather_key IS NOT NULL
+       AND weather_key NOT IN (SELECT weather_key FROM dim_weather WHERE weather_key IS NOT NULL))
+       AS failures
+  UNION ALL SELECT 'fact', 'observation_date',
+    (SELECT count(*) FROM fct WHERE observation_date IS NOT NULL
+       AND observation_date NOT IN (SELECT date_key FROM dim_date WHERE date_key IS NOT NULL))
+),
+all_tests AS (
+  SELECT *, 'not_null' AS test FROM nn UNION ALL SELECT *, 'unique' FROM uq
+  UNION ALL SELECT *, 'accepted_values' FROM av UNION ALL SELECT *, 'relationships' FROM rel
+)""", """
+SELECT model, column_name, test, failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM all_tests
+""")
+
+MART_CONSISTENCY = _with(_WEATHER_IMPACT + "," + _HOURLY + "," + _CONGESTION + """,
+reconciled AS (
+  SELECT 'hourly_count' AS check_name, (SELECT count(*) FROM fct) AS expected,
+    (SELECT CAST(sum(observation_count) AS BIGINT) FROM hourly) AS actual
+  UNION ALL SELECT 'congestion_count', (SELECT count(*) FROM fct),
+    (SELECT CAST(sum(observation_count) AS BIGINT) FROM congestion)
+  UNION ALL SELECT 'weather_count',
+    (SELECT count(*) FROM fct f JOIN dim_weather d ON f.weather_key = d.weather_key),
+    (SELECT CAST(sum(observation_count) AS BIGINT) FROM weather_impact)
+  UNION ALL SELECT 'hourly_groups',
+    (SELECT count(*) FROM (SELECT DISTINCT hour_of_day, is_weekend FROM fct)),
+    (SELECT count(*) FROM hourly)
+  UNION ALL SELECT 'congestion_groups',
+    (SELECT count(*) FROM (SELECT DISTINCT iso_day_of_week, hour_of_day FROM fct)),
+    (SELECT count(*) FROM congestion)
+)""", "SELECT *, expected = actual AS passed FROM reconciled")
+
 #: Queries with a SQL statement, by query name.
 BY_QUERY = {
     "parse_times": PARSE_TIMES,
@@ -764,4 +830,6 @@ BY_QUERY = {
     "stream_hourly_patterns": STREAM_HOURLY_PATTERNS,
     "file_manifest": FILE_MANIFEST,
     "changed_files": CHANGED_FILES,
+    "data_tests": DATA_TESTS,
+    "mart_consistency": MART_CONSISTENCY,
 }
