@@ -684,6 +684,51 @@ FROM lvalid
 
 STREAM_HOURLY_PATTERNS = HOURLY_PATTERNS
 
+STREAM_INGEST = _with(_ALL_LANDINGS + f""",
+lclean AS (
+  SELECT file_name, landed_at, line_number AS source_row_number, observed_at, holiday,
+         temp AS temp_kelvin, rain_1h, snow_1h,
+         CAST(trunc(clouds_all) AS INTEGER) AS clouds_all,
+         weather_main, weather_description,
+         CAST(trunc(traffic_volume) AS INTEGER) AS traffic_volume
+  FROM lvalid WHERE rejection_reason IS NULL
+),
+lids AS (
+  SELECT *, substr(sha256(concat_ws('|',
+      strftime(observed_at, '%Y-%m-%d %H:%M:%S'), holiday,
+      {_plain('temp_kelvin')}, {_plain('rain_1h')}, {_plain('snow_1h')},
+      CAST(clouds_all AS VARCHAR), weather_main, weather_description,
+      CAST(traffic_volume AS VARCHAR), CAST(source_row_number AS VARCHAR), file_name)), 1, 32)
+    AS observation_id
+  FROM lclean
+),
+gates AS (
+  SELECT v.file_name, v.landed_at,
+    round_even(count(v.rejection_reason)::DOUBLE / greatest(count(*), 1), 6) < 0.01
+      AND count(*) - count(v.rejection_reason) > 0
+      AND (SELECT count(DISTINCT i.observation_id) FROM lids i
+           WHERE i.file_name = v.file_name AND i.landed_at = v.landed_at)
+          = count(*) - count(v.rejection_reason) AS passed
+  FROM lvalid v GROUP BY v.file_name, v.landed_at
+),
+ranked AS (
+  SELECT i.*, row_number() OVER (PARTITION BY observation_id
+                                 ORDER BY i.landed_at DESC, i.file_name DESC) AS pick
+  FROM lids i JOIN gates g ON i.file_name = g.file_name AND i.landed_at = g.landed_at
+  WHERE g.passed
+),
+upd AS (SELECT * FROM ranked WHERE pick = 1)
+""", """
+SELECT * FROM raw_observations WHERE observation_id NOT IN (SELECT observation_id FROM upd)
+UNION ALL
+SELECT u.observation_id, u.observed_at, u.holiday, u.temp_kelvin, u.rain_1h, u.snow_1h,
+  u.clouds_all, u.weather_main, u.weather_description, u.traffic_volume,
+  coalesce(r.source_row_number, u.source_row_number) AS source_row_number,
+  md5(u.file_name || '|' || strftime(u.landed_at, '%Y-%m-%d %H:%M:%S.%f')) AS batch_id,
+  u.landed_at AS ingested_at
+FROM upd u LEFT JOIN raw_observations r USING (observation_id)
+""")
+
 FILE_MANIFEST = """
 SELECT path, modification_time, CAST(octet_length(content) AS BIGINT) AS bytes,
   sha256(content) AS sha256
@@ -828,6 +873,7 @@ BY_QUERY = {
     "stream_quarantine": STREAM_QUARANTINE,
     "stream_event_mark": STREAM_EVENT_MARK,
     "stream_hourly_patterns": STREAM_HOURLY_PATTERNS,
+    "stream_ingest": STREAM_INGEST,
     "file_manifest": FILE_MANIFEST,
     "changed_files": CHANGED_FILES,
     "data_tests": DATA_TESTS,
