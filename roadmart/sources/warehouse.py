@@ -3,7 +3,8 @@ the fact, dimensions and marts, under one root folder.
 
 Layout and why:
 
-* ``raw`` and ``fact`` are partitioned by event month.  An observation's id
+* ``raw`` and ``fact`` are partitioned by event month and written
+  hash-partitioned on (month, id), so no month is ever written by one task.  An observation's id
   covers its event time, so a row never changes month, and a merge reads and
   rewrites only the months its updates touch (dynamic partition overwrite).
 * ``load_runs`` and ``check_results`` are partitioned by ``batch_id`` and
@@ -136,15 +137,20 @@ class Warehouse:
     def _month(df: DataFrame) -> DataFrame:
         return df.withColumn(MONTH, F.date_format("observed_at", "yyyy-MM"))
 
-    def _write_partitions(self, df: DataFrame, name: str, key: str) -> None:
-        """Replace exactly the partitions of ``key`` present in ``df``."""
-        (df.repartition(key).write.mode("overwrite")
+    def _write_partitions(self, df: DataFrame, name: str, key: str, *spread: str) -> None:
+        """Replace exactly the partitions of ``key`` present in ``df``.
+
+        Rows are hash-partitioned on the key plus ``spread`` columns, so one
+        large partition value (a big batch's quarantine) is written by many
+        tasks, each adding one file per value it holds."""
+        (df.repartition(key, *spread).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(key).parquet(self.path(name)))
 
     def replace_raw(self, rows: DataFrame) -> None:
         """Replace the whole raw table (full refresh)."""
-        (self._month(rows.select(*RAW.fieldNames())).repartition(MONTH).write.mode("overwrite")
+        (self._month(rows.select(*RAW.fieldNames())).repartition(MONTH, "observation_id")
+         .write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(self.path("raw")))
 
     def merge_raw(self, merged_months: callable, months: list[str], batch_id: str,
@@ -159,12 +165,13 @@ class Warehouse:
         made_here = False
         if not self._complete(stage):
             merged = merged_months(self.raw_months(months))
-            (self._month(merged.select(*RAW.fieldNames())).repartition(MONTH).write
+            (self._month(merged.select(*RAW.fieldNames())).repartition(MONTH, "observation_id").write
              .mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(MONTH).parquet(stage))
             made_here = True
         staged = self.spark.read.schema(_with(RAW, T.StructField(MONTH, T.StringType()))).parquet(stage)
-        (staged.repartition(MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.repartition(MONTH, "observation_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.path("raw")))
         if made_here:
             self._remove_own(stage)
@@ -174,7 +181,8 @@ class Warehouse:
         rows carry, when None)."""
         if batch_id is not None:
             rejected = rejected.withColumn("batch_id", F.lit(batch_id))
-        self._write_partitions(rejected.select(*QUARANTINE.fieldNames()), "quarantine", "batch_id")
+        self._write_partitions(rejected.select(*QUARANTINE.fieldNames()), "quarantine", "batch_id",
+                               "file_name", "source_row_number")
 
     def insert_run(self, row: DataFrame, batch_id: str) -> bool:
         """Add the batch's ledger row unless the batch is already recorded."""
