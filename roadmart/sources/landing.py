@@ -5,22 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A landed row's identity: rows equal in these columns are copies.
+ROW_KEYS = ("file_name", "landed_at", "line_number")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the cluster has
+    task slots (a small file in one row group), so the row-wise parsing and
+    hashing after it run in parallel; a scan that already has enough splits,
+    as any large input does, is left alone."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
 
 def latest_landings(readings: DataFrame) -> DataFrame:
     """Rows of each file's latest landing, rows identical in every column once.
 
-    A file landed again supersedes its earlier landings.  The latest landing
-    time per file is a map-side combined aggregate, one row per file; the
-    semi join is broadcast by adaptive execution when that aggregate is small
-    and otherwise shuffled, with hot files split by skew-join handling, so a
+    A file landed again supersedes its earlier landings.  Only the three key
+    columns are shuffled: one map-side combined count per (file, landing,
+    line) gives both each file's latest landing and the keys that occur more
+    than once.  The landed rows themselves never cross the network, except
+    the copies, which are de-duplicated on their own.  The semi and anti
+    joins against those small key sets are broadcast when adaptive execution
+    measures them small and otherwise shuffled with skew splitting, so a
     file holding a large share of all rows never lands in one task.
-
-    Copies are rare, so combining them map-side would hash every row for
-    little gain; the rows are instead hash-partitioned on (file, line), which
-    spreads even the largest file over all tasks, and the copies are dropped
-    after that single exchange (the partitioning already satisfies the
-    de-duplication, so no second shuffle is planned).
     """
-    latest = readings.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    kept = readings.join(latest, ["file_name", "landed_at"], "left_semi")
-    return kept.repartition("file_name", "line_number").dropDuplicates()
+    keys = list(ROW_KEYS)
+    counts = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    latest = counts.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    repeated = (counts.where(F.col("copies") > 1)
+                .join(latest, ["file_name", "landed_at"], "left_semi").select(*keys))
+    current = spread(readings).join(latest, ["file_name", "landed_at"], "left_semi")
+    single = current.join(repeated, keys, "left_anti")
+    once = current.join(repeated, keys, "left_semi").dropDuplicates()
+    return single.unionByName(once)
