@@ -78,6 +78,23 @@ def _shortest_text(col: Column) -> Column:
     return F.when(_significant_digits(java) >= 16, shortest).otherwise(java)
 
 
+def _exact_integer_text(col: Column) -> Column:
+    """For integer-valued doubles between 2^53 and 2^63 in magnitude: the
+    shortest round-tripping digits, rounded from the exact value (the long)
+    half to even, with trailing zeros and a point.  Rounding Java's printed
+    digits instead can pick the wrong neighbour when they end in 5."""
+    exact = col.cast("long").cast("decimal(38,0)")
+    width = F.length(F.abs(col.cast("long")).cast("string"))
+    best = F.lit(None).cast("decimal(38,0)")
+    for k in (17, 16, 15, 14):
+        cand = F.lit(None).cast("decimal(38,0)")
+        for w in (16, 17, 18, 19):
+            if w >= k:
+                cand = F.when(width == w, F.bround(exact, k - w)).otherwise(cand)
+        best = F.when(cand.cast("double") == col, cand).otherwise(best)
+    return F.concat(best.cast("string"), F.lit(".0"))
+
+
 def plain_decimal_text(col: Column) -> Column:
     """Shortest decimal text of a double, with a point and no exponent.
 
@@ -100,8 +117,10 @@ def plain_decimal_text(col: Column) -> Column:
         .when(point >= width, F.concat(digits, F.repeat(F.lit("0"), point - width), F.lit(".0")))
         .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."),
                             F.substr(digits, point + 1))))
+    exact_range = (F.abs(col) >= F.lit(float(2 ** 53))) & (F.abs(col) < F.lit(9.2e18))
     return (F.when(F.isnan(col), F.lit("nan"))
             .when(col == float("inf"), F.lit("inf"))
             .when(col == float("-inf"), F.lit("-inf"))
+            .when(exact_range, _exact_integer_text(col))
             .when(~s.contains("E"), s)
             .otherwise(F.concat(sign, shifted)))

@@ -164,7 +164,7 @@ def test_plain_decimal_edge_values(spark):
     assert got == [np.format_float_positional(v, unique=True, trim="0") for v in EDGE_DOUBLES]
 
 
-@settings(max_examples=12, deadline=None, phases=[Phase.explicit, Phase.generate])
+@settings(max_examples=12, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(st.one_of(
     st.floats(min_value=0, max_value=1e6, allow_nan=False, allow_infinity=False,
               allow_subnormal=False),
@@ -176,3 +176,15 @@ def test_plain_decimal_matches_python_shortest(spark, values):
     got = [r[0] for r in df.select(plain_decimal_text(F.col("x"))).collect()]
     want = [np.format_float_positional(v, unique=True, trim="0") for v in values]
     assert got == want
+
+
+def test_plain_decimal_bulk(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.uniform(0, 1e6, 50000), 10 ** rng.uniform(-12, -2, 50000),
+                             10 ** rng.uniform(6, 20, 50000), np.round(rng.uniform(0, 330, 50000), 2)])
+    import pandas as pd
+    df = spark.createDataFrame(pd.DataFrame({"x": values}))
+    got = df.select("x", plain_decimal_text(F.col("x")).alias("t")).toPandas()
+    want = [np.format_float_positional(v, unique=True, trim="0") for v in got["x"]]
+    bad = [(x, t, w) for x, t, w in zip(got["x"], got["t"], want) if t != w]
+    assert not bad, bad[:5]
