@@ -107,3 +107,18 @@ def test_model_refresh_is_incremental_and_stable(spark, small):
     assert refreshed.fact.count() == wh.raw().count()
     counts = refreshed.hourly_patterns.agg(F.sum("observation_count")).first()[0]
     assert counts == read_fact(wh).count()
+
+
+def test_quarantine_replaces_only_its_batch(spark, small):
+    from roadmart.session import new_work_dir
+    from roadmart.sources.warehouse import Warehouse
+    wh = Warehouse(spark, new_work_dir(spark, "quarantine-test"))
+    rejected = validate.rejected_from_tagged(validate.tag_batch(catalog.load_source(spark, small)))
+    total = rejected.count()
+    wh.write_quarantine(rejected, "qa")
+    wh.write_quarantine(rejected.limit(1), "qb")
+    wh.write_quarantine(rejected, "qa")
+    counts = {r["batch_id"]: r["count"] for r in wh.quarantine().groupBy("batch_id").count().collect()}
+    assert counts == {"qa": total, "qb": 1}
+    wh.write_quarantine(rejected.limit(2), "qa")
+    assert wh.quarantine("qa").count() == 2 and wh.quarantine("qb").count() == 1
