@@ -14,10 +14,13 @@ def spread(df: DataFrame) -> DataFrame:
     task slots (a small file in one row group), so the row-wise parsing and
     hashing after it run in parallel; a scan that already has enough splits,
     as any large input does, is left alone."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as it is.
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def latest_landings(readings: DataFrame) -> DataFrame:
