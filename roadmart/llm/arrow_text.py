@@ -71,8 +71,10 @@ def letter_table(word_bytes) -> np.ndarray:
 
 #: Words of digits, letters a-z and everything beyond ASCII.
 ALPHANUMERIC = letter_table(lambda b: 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80)
-#: Words parted by space, tab and line breaks.
+#: Words parted by space, tab and line breaks.  NUL bytes belong to words; they take
+#: the value of A, which lower-casing leaves free.
 NOT_BLANK = letter_table(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
+NOT_BLANK[0] = 0x41
 
 
 def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,9 +115,14 @@ def _grow(n: int) -> None:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans: equal for equal bytes wherever they stand."""
-    _grow(max(len(data), SLICE_BYTES))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[:len(data)], out=sums[1:])
+    return value_hashes(_BYTE_VALUES[data], starts, ends)
+
+
+def value_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same over any array of well-mixed 64-bit values."""
+    _grow(max(len(values), SLICE_BYTES))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _inverses[starts])
 
 
@@ -124,3 +131,22 @@ def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), values)
+
+
+def spread(counts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The indices firsts[i], firsts[i] + 1, ... of ``counts[i]`` each, side by side."""
+    ends = np.cumsum(counts)
+    return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(firsts - ends + counts, counts)
+
+
+def tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the number, or the summed counts, of each."""
+    if counts is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    if counts is None:
+        return keys[first], np.diff(np.append(first, len(keys)))
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts

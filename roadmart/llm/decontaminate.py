@@ -56,8 +56,7 @@ def phrases(item_ids: list, texts: list, window: int = WINDOW) -> Phrases:
     counts = np.diff(first)
     per_item = np.where(counts == 0, 0, np.maximum(counts - window + 1, 1))
     item = np.repeat(np.arange(len(counts)), per_item)
-    within = np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
-    at = (first[:-1][item] + within)[:, None] + np.arange(window)
+    at = arrow_text.spread(per_item, first[:-1])[:, None] + np.arange(window)
     held = at < first[1:][item][:, None]
     rows = np.zeros(at.shape, np.int32)
     rows[held] = symbols[at[held]] + 2
@@ -174,8 +173,7 @@ def occurrences(symbols: np.ndarray, first: np.ndarray, wanted: Phrases) -> tupl
     low, high = index.search(wanted.symbols, wanted.lengths)
     counts = high - low
     phrase = np.repeat(np.arange(len(counts)), counts)
-    rows = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts) + low[phrase]
-    return phrase, word[index.locate(rows)]
+    return phrase, word[index.locate(arrow_text.spread(counts, low))]
 
 
 def _previous(batch: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -204,8 +202,7 @@ def _search_task(wanted: Phrases, text_column: str, carried: list[str], again: b
             pairs = np.unique(document * max(1, len(wanted.symbols)) + phrase)
             document, phrase = np.divmod(pairs, max(1, len(wanted.symbols)))
             held = np.diff(wanted.item_offsets)[phrase]
-            slot = np.arange(int(held.sum())) - np.repeat(np.cumsum(held) - held, held)
-            item = wanted.item_index[np.repeat(wanted.item_offsets[phrase], held) + slot]
+            item = wanted.item_index[arrow_text.spread(held, wanted.item_offsets[phrase])]
             keys = np.unique(np.repeat(document, held) * max(1, len(wanted.names)) + item)
             document, item = np.divmod(keys, max(1, len(wanted.names)))
             named = wanted.names[item] != ""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import decontaminate
+from roadmart.llm import decontaminate, sentencepiece_agenda, suffix_tree_lm, toxicity
 from roadmart.sources.tables import read_table
 
 
@@ -16,3 +18,32 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Per document, its number of SentencePiece ids and digests of the ids and of the decoded text."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = sentencepiece_agenda.encode_texts(documents, model_file, carried=["doc_id"])
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its toxicity score; a third of the documents is held out from learning."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(documents, toxicity.fit(documents, labels), carried=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a suffix-tree model and under single-word counts."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    scored = suffix_tree_lm.score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
