@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import decontaminate, sentencepiece_agenda, suffix_tree_lm, toxicity
+from roadmart.llm import (dart_minhash, decontaminate, line_runs, sentencepiece_agenda, suffix_tree_lm,
+                          toxicity)
 from roadmart.sources.tables import read_table
 
 
@@ -47,3 +48,14 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = suffix_tree_lm.score(documents)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one to keep."""
+    return dart_minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its text without runs of lines that occur earlier, and how many lines went."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_runs.remove_repeated_lines(documents)
