@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import (dart_minhash, decontaminate, line_runs, sentencepiece_agenda, suffix_tree_lm,
+from roadmart.llm import (dart_minhash, decontaminate, embedding_links, line_runs, sentencepiece_agenda, suffix_tree_lm,
                           toxicity)
 from roadmart.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its text without runs of lines that occur earlier, and how many lines went."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_runs.remove_repeated_lines(documents)
+
+
+def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, how many others of its label point its way, and its group of near copies."""
+    return embedding_links.near_duplicates(read_table(spark, tables_dir, "embeddings"))
