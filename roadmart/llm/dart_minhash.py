@@ -139,7 +139,7 @@ def _links(buckets: DataFrame, contents: DataFrame) -> DataFrame:
     """
     links, heads = None, 1
     while not buckets.isEmpty():
-        picked = (buckets.groupBy("band", F.pmod(F.xxhash64("id", "band"), F.lit(heads)).alias("salt"))
+        picked = (buckets.where("early").groupBy("band", F.pmod(F.xxhash64("id", "band"), F.lit(heads)).alias("salt"))
                   .agg(F.min(F.struct("id", "size", "component")).alias("head"))
                   .select("band", F.col("head.id").alias("a"), F.col("head.size").alias("n"), F.col("head.component").alias("c")))
         pairs = (buckets.join(picked, "band").where("c <> component")
@@ -163,15 +163,18 @@ def _by_rare_elements(buckets: DataFrame, contents: DataFrame) -> DataFrame:
     """Group the texts by their rarest elements instead of their bands.
 
     Of n elements, two texts of similarity s share at least s * n.  So they share one
-    among the n - s * n + 1 rarest, in any order common to all texts.
+    among the n - s * n + 1 rarest, in any order common to all texts.  The smaller text
+    of a pair shares 2 s / (1 + s) * n at least, so its first shared element stands
+    further up still: only texts that hold an element that early need to be heads.
     """
     texts = buckets.select("id", "size", "component").distinct()
     held = texts.join(contents, "id").select("id", "size", "component", F.explode("elements").alias("band"))
     common = held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     order = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "band")))
     return (held.join(common, "band", "left").groupBy("id", "size", "component").agg(order.alias("all"))
-            .select("id", "size", "component", F.explode(F.slice("all", 1, _prefix(F.col("size")))).alias("rare"))
-            .where("rare.n > 1").select("id", "size", F.col("rare.band").cast("long").alias("band"), "component"))
+            .select("id", "size", "component", F.posexplode(F.slice("all", 1, _prefix(F.col("size")))).alias("place", "rare"))
+            .where("rare.n > 1").select("id", "size", F.col("rare.band").cast("long").alias("band"), "component",
+                    (F.col("size") - F.col("place") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-9).alias("early")))
 
 
 def _prefix(size: Column) -> Column:
@@ -179,8 +182,8 @@ def _prefix(size: Column) -> Column:
 
 
 def _undecided(buckets: DataFrame) -> DataFrame:
-    mixed = (buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("band"))
+    mixed = (buckets.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                            F.max("early").alias("early")).where("early AND low <> high").select("band"))
     return buckets.join(mixed, "band", "left_semi")
 
 
@@ -203,7 +206,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_column: str
     signed = spark.read.parquet(f"{work}/signatures")
     alike = signed.where("size > 0").groupBy("content", "size").agg(F.min(F.struct("id", "bands")).alias("first"))
     buckets = alike.select(F.col("first.id").alias("id"), "size", F.explode("first.bands").alias("band"))
-    buckets = _undecided(buckets.withColumn("component", F.col("id"))).checkpoint()
+    buckets = _undecided(buckets.withColumns({"component": F.col("id"), "early": F.lit(True)})).checkpoint()
     chosen = texts.join(buckets.select("id").distinct(), "id", "left_semi")
     chosen.mapInArrow(_element_task, StructType([
         StructField("id", kind), StructField("elements", ArrayType(IntegerType()))])).write.parquet(f"{work}/elements")

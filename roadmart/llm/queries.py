@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import (dart_minhash, decontaminate, embedding_links, line_runs, sentencepiece_agenda, suffix_tree_lm,
-                          toxicity)
+from roadmart.llm import (dart_minhash, decontaminate, embedding_links, line_runs, sentencepiece_agenda,
+                          substring_dedup, suffix_tree_lm, toxicity)
 from roadmart.sources.tables import read_table
 
 
@@ -64,3 +64,10 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vector, how many others of its label point its way, and its group of near copies."""
     return embedding_links.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_substring_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in 100-byte strings that occur earlier, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                        F.col("sha256").alias("kept_sha256"))
