@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_FEATURES = ("hour_of_day", "iso_day_of_week", "weekend", "holiday_flag", "month",
-                    "celsius", "rain", "snow", "clouds")
+                    "celsius", "rain", "endless_rain", "snow", "clouds")
 
 
 def features(fact: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def features(fact: DataFrame) -> DataFrame:
         F.col("holiday").isNotNull().cast("double").alias("holiday_flag"),
         F.month("observed_at").cast("double").alias("month"),
         F.col("temp_celsius").cast("double").alias("celsius"),
-        F.least(F.col("rain_1h"), F.lit(1000.0)).alias("rain"),
+        # Infinite rain is a reading of its own kind; finite values stay as they are.
+        F.when(F.col("rain_1h") == float("inf"), 0.0).otherwise(F.col("rain_1h")).alias("rain"),
+        (F.col("rain_1h") == float("inf")).cast("double").alias("endless_rain"),
         F.col("snow_1h").alias("snow"),
         F.col("clouds_all").cast("double").alias("clouds"),
         F.coalesce(F.col("weather_main"), F.lit("unknown")).alias("weather_main"),

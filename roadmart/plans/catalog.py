@@ -413,7 +413,7 @@ def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = validate.tag_batch(load_source(spark, tables_dir), start, None)
     rows = raw_rows(validate.clean_from_tagged(tagged), replay_params())
     months = [r[0] for r in rows.select(F.date_format("observed_at", "yyyy-MM")).distinct().collect()]
-    wh.merge_raw(lambda target: merge.upsert(target, rows), months, REPLAY_BATCH_ID, None)
+    wh.merge_raw(lambda target: merge.upsert(target, rows), months)
     return wh.raw()
 
 

@@ -123,10 +123,11 @@ def run_load(wh: Warehouse, source: DataFrame, params: LoadParams,
     mark = stored_mark(wh, params.pipeline)
     start, end = effective_bounds(params, mark)
     recorded = (wh.runs().where(F.col("batch_id") == params.batch_id)
-                .select("start_at", "end_at").first())
-    if recorded is not None:
-        # A rerun of a recorded batch processes the window it recorded, so
-        # replaying a finished load rewrites exactly the same rows.
+                .select("start_at", "end_at", "run_mode").first())
+    mode = "full_refresh" if params.full_refresh else "incremental"
+    if recorded is not None and recorded["run_mode"] == mode and params.start is None and params.end is None:
+        # A rerun of a recorded batch without bounds of its own processes the
+        # window it recorded, so replaying a finished load rewrites the same rows.
         start, end = recorded["start_at"], recorded["end_at"]
     tagged = validate.tag_batch(source, start, end, params.include_file_in_id)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
@@ -152,10 +153,7 @@ def run_load(wh: Warehouse, source: DataFrame, params: LoadParams,
         else:
             months = [r[0] for r in rows.select(F.date_format("observed_at", "yyyy-MM"))
                       .distinct().collect()]
-            base = wh.marks().where(F.col("pipeline_name") == params.pipeline).select(
-                "last_batch_id").first()
-            wh.merge_raw(lambda target: merge.upsert(target, rows), months, params.batch_id,
-                         base[0] if base else None)
+            wh.merge_raw(lambda target: merge.upsert(target, rows), months)
         if stop_after == "raw":
             return _partial(params, mark, start, end, summary)
 

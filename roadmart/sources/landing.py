@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 ROW_KEYS = ("file_name", "landed_at", "line_number")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the cluster has
-    task slots (a small file in one row group), so the row-wise parsing and
-    hashing after it run in parallel; a scan that already has enough splits,
-    as any large input does, is left alone."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) plan the scan as it is.
-        return df
-    return df.repartition(parallelism) if splits < parallelism else df
-
-
 def latest_landings(readings: DataFrame) -> DataFrame:
     """Rows of each file's latest landing, rows identical in every column once.
 
@@ -40,7 +26,7 @@ def latest_landings(readings: DataFrame) -> DataFrame:
     latest = counts.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
     repeated = (counts.where(F.col("copies") > 1)
                 .join(latest, ["file_name", "landed_at"], "left_semi").select(*keys))
-    current = spread(readings).join(latest, ["file_name", "landed_at"], "left_semi")
+    current = readings.join(latest, ["file_name", "landed_at"], "left_semi")
     single = current.join(repeated, keys, "left_anti")
     once = current.join(repeated, keys, "left_semi").dropDuplicates()
     return single.unionByName(once)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadmart.schemas import CHECKS, MARKS, RAW, RUNS
+from roadmart.session import shared_dir
 
 MONTH = "event_month"
 
@@ -86,17 +87,6 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def _complete(self, path: str) -> bool:
-        return self._exists(path + "/_SUCCESS")
-
-    def _remove_own(self, path: str) -> None:
-        """Delete a folder this run created (staging only)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
-
     # ------------------------------------------------------------ reads
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
@@ -153,34 +143,30 @@ class Warehouse:
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(self.path("raw")))
 
-    def merge_raw(self, merged_months: callable, months: list[str], batch_id: str,
-                  base: str | None) -> None:
+    def merge_raw(self, merged_months: callable, months: list[str]) -> None:
         """Publish a merge of the raw table restricted to ``months``.
 
         ``merged_months(target)`` returns the merged rows of those months
-        given their current rows.  The result is written whole to a staging
-        folder first, then published by dynamic partition overwrite.
+        given their current rows.  It always starts from the months as they
+        are now, so a rerun after a stop keeps what other loads wrote in
+        between.  The result is checkpointed before it replaces the months,
+        because they are read from the folder that it is written to.
         """
-        stage = self.path("_staging", "raw", f"batch_id={batch_id}", f"base={base or 'none'}")
-        made_here = False
-        if not self._complete(stage):
-            merged = merged_months(self.raw_months(months))
-            (self._month(merged.select(*RAW.fieldNames())).repartition(MONTH, "observation_id").write
-             .mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(MONTH).parquet(stage))
-            made_here = True
-        staged = self.spark.read.schema(_with(RAW, T.StructField(MONTH, T.StringType()))).parquet(stage)
-        (staged.repartition(MONTH, "observation_id").write.mode("overwrite")
+        shared_dir(self.spark)
+        merged = self._month(merged_months(self.raw_months(months)).select(*RAW.fieldNames())).checkpoint()
+        (merged.repartition(MONTH, "observation_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.path("raw")))
-        if made_here:
-            self._remove_own(stage)
 
     def write_quarantine(self, rejected: DataFrame, batch_id: str | None) -> None:
         """Replace the quarantine of ``batch_id`` (or of every batch id the
         rows carry, when None)."""
         if batch_id is not None:
-            rejected = rejected.withColumn("batch_id", F.lit(batch_id))
+            # The batch's own folder is replaced whole, also by no rows at all.
+            (rejected.select(*[c for c in QUARANTINE.fieldNames() if c != "batch_id"])
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(self.path("quarantine", f"batch_id={batch_id}")))
+            return
         self._write_partitions(rejected.select(*QUARANTINE.fieldNames()), "quarantine", "batch_id",
                                "file_name", "source_row_number")
 

@@ -122,3 +122,35 @@ def test_quarantine_replaces_only_its_batch(spark, small):
     assert counts == {"qa": total, "qb": 1}
     wh.write_quarantine(rejected.limit(2), "qa")
     assert wh.quarantine("qa").count() == 2 and wh.quarantine("qb").count() == 1
+
+
+def test_rerun_keeps_rows_that_another_pipeline_wrote_meanwhile(spark, small):
+    source = catalog.load_source(spark, small)
+    wh = catalog.fresh_warehouse(spark, small)
+    run_load(wh, source, _params(), stop_after="raw")
+    # A reading made up for the test, written to the same months by another load.
+    other = wh.raw().limit(1).withColumn("observation_id", F.lit("f" * 32)).checkpoint()
+    month = other.select(F.date_format("observed_at", "yyyy-MM")).first()[0]
+    wh.merge_raw(lambda target: target.unionByName(other), [month])
+    rows = wh.raw().count()
+    run_load(wh, source, _params())
+    assert wh.raw().where(F.col("observation_id") == "f" * 32).count() == 1
+    assert wh.raw().count() == rows
+
+
+def test_an_empty_quarantine_replaces_an_earlier_one(spark, small):
+    wh = catalog.fresh_warehouse(spark, small)
+    run_load(wh, catalog.load_source(spark, small), _params())
+    batch = _params().batch_id
+    assert wh.quarantine(batch).count() > 0
+    wh.write_quarantine(wh.quarantine(batch).where("false"), batch)
+    assert wh.quarantine(batch).count() == 0
+
+
+def test_explicit_bounds_override_the_recorded_window(spark, small):
+    source = catalog.load_source(spark, small)
+    wh = catalog.fresh_warehouse(spark, small)
+    run_load(wh, source, _params())
+    start, end = datetime(2018, 8, 1), datetime(2018, 8, 31, 23)
+    again = run_load(wh, source, _params(start=start, end=end))
+    assert (again.effective_start, again.effective_end) == (start, end)
