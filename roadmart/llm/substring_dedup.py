@@ -3,8 +3,9 @@
 Every string of LENGTH bytes holds one anchor: the SEED bytes of the lowest hash in it.
 Equal strings have equal anchors at equal places, so copies meet by anchor.  An anchor's
 surroundings hold all such strings around it.  Where surroundings are equal, all but the
-first are copies throughout.  The distinct surroundings of a shared anchor are laid side
-by side, and their suffix array brings equal strings together.
+first are copies throughout.  Other surroundings can only share a string if they agree in
+half of what it has besides the anchor, on the left or on the right.  Those that do are
+laid side by side, and their suffix array brings equal strings together.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType)
@@ -27,6 +28,8 @@ LENGTH = 100
 SEED = 32
 #: Surroundings on either side of an anchor's start.
 BEFORE = LENGTH - SEED
+#: Any string around an anchor has this many bytes on one side of it at least.
+HALF = (LENGTH - SEED) // 2
 #: Groups of anchors whose suffixes are sorted together, for each shuffle partition.
 GROUPS = 8
 
@@ -59,10 +62,15 @@ def _anchor_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, end = np.maximum(offsets[text], place - BEFORE), np.minimum(offsets[text + 1], place + LENGTH)
         around = arrow_text.mix(arrow_text.span_hashes(data, start, end) + (place - start).astype(np.uint64))
         base = offsets[text]
+        sides = {}
+        for side, begin in (("left", place - HALF), ("right", place + SEED)):
+            whole = (begin >= start) & (begin + HALF <= end)
+            found = arrow_text.span_hashes(data, np.where(whole, begin, 0), np.where(whole, begin + HALF, 0))
+            sides[side] = pa.array(found.view(np.int64), mask=~whole)
         yield pa.RecordBatch.from_pydict({
             "anchor": pa.array(hashes.view(np.int64)), "around": pa.array(around.view(np.int64)),
             "id": batch.column("id").take(pa.array(text)), "at": pa.array((place - base).astype(np.int32)),
-            "start": pa.array((start - base).astype(np.int32)), "end": pa.array((end - base).astype(np.int32))})
+            "start": pa.array((start - base).astype(np.int32)), "end": pa.array((end - base).astype(np.int32)), **sides})
 
 
 def _cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +145,12 @@ def _remove_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_bytes", "n_removed", "spans", "sha256", "kept"])
 
 
+def _shared(side: str) -> Column:
+    """Whether other surroundings of the anchor agree on this side."""
+    alike = Window.partitionBy("anchor", side)
+    return F.col(side).isNotNull() & (F.min("around").over(alike) != F.max("around").over(alike))
+
+
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove every byte of a 100-byte string that also starts earlier.
 
@@ -152,11 +166,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text_column: str =
     span = [StructField("start", IntegerType()), StructField("end", IntegerType())]
     held = texts.mapInArrow(_anchor_task, StructType([
         StructField("anchor", LongType()), StructField("around", LongType()), StructField("id", kind),
-        StructField("at", IntegerType()), *span]))
-    same, shared = Window.partitionBy("anchor", "around"), Window.partitionBy("anchor")
-    place = F.struct("id", "at")
+        StructField("at", IntegerType()), *span, StructField("left", LongType()), StructField("right", LongType())]))
+    same, place = Window.partitionBy("anchor", "around"), F.struct("id", "at")
     held = (held.repartition("anchor").withColumn("copy", place > F.min(place).over(same))
-            .withColumn("mixed", F.min("around").over(shared) != F.max("around").over(shared)))
+            .withColumn("mixed", _shared("left") | _shared("right")))
     held.where("copy OR mixed").select("anchor", "id", "start", "end", "copy").write.parquet(f"{work}/anchors")
     held = spark.read.parquet(f"{work}/anchors")
     places = held.where("NOT copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places"))
