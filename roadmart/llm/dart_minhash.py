@@ -10,6 +10,7 @@ together, and the true weighted similarity of the shingles decides.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 #: The lowest ranks, thrown at in one go; each further area of ranks doubles them.
 LOWEST = 1 / 64
+#: Texts of each group of a rare element that are compared with the others first.
+REGROUPED_HEADS = 4
 
 
 def elements(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,53 +131,80 @@ def _element_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                                                        .view(np.int32)))})
 
 
-def _links(buckets: DataFrame, contents: DataFrame) -> DataFrame:
+def _links(buckets: DataFrame, contents: DataFrame) -> DataFrame | None:
     """Links of similarity 0.8 or more that connect all texts which share a band.
 
-    In each round every band's group picks a few heads, which are compared with the
-    group's other texts.  Heads leave, and so do groups that are connected throughout.
-    The number of heads grows fourfold a round.  Texts that are still undecided after
-    the first round, mostly unlike ones around a common passage, are grouped anew by
-    their rarest shingles.
+    Every band's group picks a head, which is compared with the group's other texts and
+    leaves.  That joins near copies, so groups that are connected throughout leave too.
+    The texts of the others, mostly unlike ones around a common passage, are grouped anew by their
+    rarest elements.  A few heads a group join what is left of near copies there, and the
+    last step compares every two texts that could still be alike and aren't connected.
     """
-    links, heads = None, 1
-    while not buckets.isEmpty():
-        picked = (buckets.where("early").groupBy("band", F.pmod(F.xxhash64("id", "band"), F.lit(heads)).alias("salt"))
-                  .agg(F.min(F.struct("id", "size", "component")).alias("head"))
-                  .select("band", F.col("head.id").alias("a"), F.col("head.size").alias("n"), F.col("head.component").alias("c")))
-        pairs = (buckets.join(picked, "band").where("c <> component")
-                 .where(F.least("n", "size") >= SIMILARITY * F.greatest("n", "size"))
-                 .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        shared = F.size(F.array_intersect("x", "y"))
-        found = (pairs.join(contents.toDF("a", "x"), "a").join(contents.toDF("b", "y"), "b")
-                 .where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")).checkpoint()
+    links = None
+    for heads in (1, REGROUPED_HEADS, None):
+        if buckets.isEmpty():
+            break
+        picked = _heads(buckets, heads)
+        found = _similar(buckets, picked, contents).checkpoint()
         links = found if links is None else links.union(found)
+        if heads is None:
+            break
         groups = components(links).toDF("id", "now")
         buckets = (buckets.join(picked.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
                    .join(groups, "id", "left").withColumn("component", F.coalesce("now", "id")).drop("now"))
-        buckets = _undecided(buckets).checkpoint()
+        buckets = _undecided(buckets)
         if heads == 1:
-            buckets = _undecided(_by_rare_elements(buckets, contents)).checkpoint()
-        heads *= 4
+            buckets = _undecided(_by_rare_elements(buckets, contents))
+        buckets = buckets.checkpoint()
     return links
 
 
+def _heads(buckets: DataFrame, number: int | None) -> DataFrame:
+    """About ``number`` texts of each group, or all, of those that can be the smaller of a pair."""
+    early = buckets.where("early")
+    text = F.struct("id", "size", "component", "rest")
+    if number is None:
+        early = early.select("band", text.alias("head"))
+    else:
+        early = early.groupBy("band", F.pmod(F.xxhash64("id", "band"), F.lit(number)).alias("salt")).agg(F.min(text).alias("head"))
+    return early.select("band", F.col("head.id").alias("a"), F.col("head.size").alias("n"),
+                        F.col("head.component").alias("c"), F.col("head.rest").alias("r"))
+
+
+def _similar(buckets: DataFrame, heads: DataFrame, contents: DataFrame) -> DataFrame:
+    """The pairs of a head and an unconnected text of its group that are alike.
+
+    Of n and m elements, alike texts share s / (1 + s) * (n + m) at least, all of them
+    among the rest of either text, from the first shared element on.
+    """
+    least = SIMILARITY / (1 + SIMILARITY) * (F.col("n") + F.col("size")) - 1e-6
+    pairs = (buckets.join(heads, "band").where("c <> component").where(F.least("r", "rest") >= least)
+             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    shared = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(contents.toDF("a", "x"), "a").join(contents.toDF("b", "y"), "b")
+            .where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b"))
+
+
 def _by_rare_elements(buckets: DataFrame, contents: DataFrame) -> DataFrame:
-    """Group the texts by their rarest elements instead of their bands.
+    """Group the texts by their rarest elements and their size instead of their bands.
 
     Of n elements, two texts of similarity s share at least s * n.  So they share one
     among the n - s * n + 1 rarest, in any order common to all texts.  The smaller text
     of a pair shares 2 s / (1 + s) * n at least, so its first shared element stands
     further up still: only texts that hold an element that early need to be heads.
+    Sizes differ by the factor s at most, so each text joins its class of sizes and the next.
     """
     texts = buckets.select("id", "size", "component").distinct()
-    held = texts.join(contents, "id").select("id", "size", "component", F.explode("elements").alias("band"))
-    common = held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    order = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "band")))
-    return (held.join(common, "band", "left").groupBy("id", "size", "component").agg(order.alias("all"))
+    held = texts.join(contents, "id").select("id", "size", "component", F.explode("elements").alias("element"))
+    common = held.groupBy("element").agg(F.count("*").alias("n")).where("n > 1")
+    order = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "element")))
+    size_class = F.floor(-F.log("size") / math.log(SIMILARITY))
+    rare = (held.join(common, "element", "left").groupBy("id", "size", "component").agg(order.alias("all"))
             .select("id", "size", "component", F.posexplode(F.slice("all", 1, _prefix(F.col("size")))).alias("place", "rare"))
-            .where("rare.n > 1").select("id", "size", F.col("rare.band").cast("long").alias("band"), "component",
-                    (F.col("size") - F.col("place") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-9).alias("early")))
+            .where("rare.n > 1").withColumn("rest", F.col("size") - F.col("place")))
+    return (rare.withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+            .select("id", "size", F.xxhash64("rare.element", "class").alias("band"), "component", "rest",
+                    (F.col("rest") >= 2 * SIMILARITY / (1 + SIMILARITY) * F.col("size") - 1e-6).alias("early")))
 
 
 def _prefix(size: Column) -> Column:
@@ -206,7 +236,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text_column: str
     signed = spark.read.parquet(f"{work}/signatures")
     alike = signed.where("size > 0").groupBy("content", "size").agg(F.min(F.struct("id", "bands")).alias("first"))
     buckets = alike.select(F.col("first.id").alias("id"), "size", F.explode("first.bands").alias("band"))
-    buckets = _undecided(buckets.withColumns({"component": F.col("id"), "early": F.lit(True)})).checkpoint()
+    buckets = _undecided(buckets.withColumns({"component": F.col("id"), "rest": F.col("size"), "early": F.lit(True)})).checkpoint()
     chosen = texts.join(buckets.select("id").distinct(), "id", "left_semi")
     chosen.mapInArrow(_element_task, StructType([
         StructField("id", kind), StructField("elements", ArrayType(IntegerType()))])).write.parquet(f"{work}/elements")
