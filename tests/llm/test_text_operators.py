@@ -71,6 +71,26 @@ def test_near_duplicates(documents, texts):
     assert dart_minhash.near_duplicates(documents.where("false")).count() == 0
 
 
+def test_near_duplicates_around_a_common_passage(spark):
+    """Made-up texts that share most words, some a little over the similarity and some under it."""
+    passage, texts = made_up(200, 100), []
+    for i in range(60):
+        own = made_up(300 + i // 3, 30).split()[:4 + i % 27]
+        texts.append(" ".join([passage, *own, f"end{i}"]))
+    shingles = []
+    for text in texts:
+        words = text.lower().split()
+        shingles.append(Counter(tuple(words[at:at + 5]) for at in range(len(words) - 4)))
+    group = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j, b in enumerate(shingles[:i]):
+            if (a & b).total() >= 0.8 * (a | b).total():
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in dart_minhash.near_duplicates(documents).collect()}
+    assert [found[i] for i in range(len(texts))] == group and 1 < len(set(group)) < len(texts)
+
+
 def test_line_runs(documents, spark):
     lines = spark.createDataFrame([(1, "a\nb\n\nc\nd"), (2, "c\nd\na\nb\nx"), (3, "b\nc"), (4, None), (5, ""), (6, "a\nb")],
                                   "doc_id long, text string")
