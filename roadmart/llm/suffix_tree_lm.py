@@ -6,13 +6,14 @@ a state when it is frequent enough and its next-letter distribution diverges fro
 of its longest shorter state.  Each state's distribution is smoothed with that state's,
 down to an even spread over all bytes, and a letter is scored in the longest state that
 ends the text before it.
+
+The tree is a table of letter sequences with their probabilities, spread over the cluster.
+Blocks of texts ask its parts for the sequences that they hold, so no task needs all of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,20 @@ from roadmart.llm import arrow_text
 from roadmart.session import new_work_dir
 
 DEPTH = 6
-#: A context needs this share of all letters, so a depth has at most 1 / LEAST_SHARE of them.
-LEAST_SHARE = 5e-6
+#: Occurrences that a context needs to become a state, however large the corpus is.
+LEAST_COUNT = 2
 #: Log-likelihood gain in nats that makes a context a state of its own.
 LEAST_GAIN = 10.0
 #: Weight of the shorter state's distribution, for each kind of letter that followed.
 PRIOR = 4.0
 #: Text bytes whose words are looked up together.
 BLOCK_BYTES = 16 << 20
-#: Contexts held in a task before they are passed on.
+#: Letter sequences held in a task before they are passed on.
 HELD = 4 << 20
 
 END, SPACE = 0x0A, 0x20
+#: Spreads letter sequences over the parts.
+PRIME = 1_000_000_007
 
 
 def spell(low: np.ndarray, starts: np.ndarray, ends: np.ndarray,
@@ -53,143 +56,85 @@ def spell(low: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return out, begins
 
 
-def _contexts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the letters, and DEPTH letters before each, the nearest in the highest byte."""
-    at = np.flatnonzero(letters)
-    wide = letters.astype(np.int64)
-    key = np.zeros(len(letters), np.int64)
-    for back in range(1, DEPTH + 1):
-        key[back:] |= wide[:-back] << (8 * (DEPTH - back))
-    return at, key[at]
+def _sequences(letters: np.ndarray) -> np.ndarray:
+    """For each letter the DEPTH letters before it, the nearest in the highest byte, and itself in the lowest."""
+    padded = np.concatenate([np.zeros(7, np.uint8), letters])
+    wide = np.ndarray(len(letters), "<u8", padded, strides=(1,))[letters > 0]
+    return (wide & np.uint64(0x00FFFFFFFFFFFF00) | wide >> np.uint64(56)).astype(np.int64)
 
 
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def passed_on(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        keys, counts = arrow_text.tally(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
-        for depth in range(DEPTH, -1, -1):
-            yield pa.RecordBatch.from_pydict({
-                "depth": pa.array(np.full(len(keys), depth, np.int32)), "context": pa.array(keys >> 8),
-                "letter": pa.array((keys & 0xFF).astype(np.int32)), "n": pa.array(counts)})
-            if depth:
-                keys, counts = arrow_text.tally(keys >> 16 << 8 | keys & 0xFF, counts)
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        return arrow_text.tally(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
 
     held, size = [], 0
-    for _, data, offsets in arrow_text.slices(batches, "text"):
+    for batch, data, offsets in arrow_text.slices(batches, "text"):
         low = arrow_text.NOT_BLANK[data]
-        letters, _ = spell(low, *arrow_text.word_bounds(low != 0, offsets))
-        at, before = _contexts(letters)
-        held.append(arrow_text.tally(before << 8 | letters[at]))
-        size += len(held[-1][0])
+        letters, begins = spell(low, *arrow_text.word_bounds(low != 0, offsets))
+        found = _sequences(letters)
+        training = np.repeat(batch.column("training").to_numpy(zero_copy_only=False), np.diff(begins))[letters > 0]
+        others = arrow_text.tally(found[~training])[0]
+        held += [arrow_text.tally(found[training]), (others, np.zeros(len(others), np.int64))]
+        size += len(held[-2][0]) + len(others)
         if size > HELD:
-            yield from passed_on(held)
-            held, size = [], 0
+            held = [merged()]
+            size = len(held[0][0])
+            if size > HELD // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in held[0]], ["sequence", "n"])
+                held, size = [], 0
     if held:
-        yield from passed_on(held)
-
-
-@dataclass
-class Tree:
-    """States by depth, each with its context, its shorter state and its letter counts."""
-
-    depth: np.ndarray
-    context: np.ndarray
-    letter: np.ndarray
-    n: np.ndarray
-
-    @cached_property
-    def codes(self) -> np.ndarray:
-        """A column for every letter seen; all others share column 0, each with its probability."""
-        codes = np.zeros(256, np.int64)
-        seen = np.unique(self.letter)
-        codes[seen] = np.arange(1, len(seen) + 1)
-        return codes
-
-    @cached_property
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each node its longer node by the next letter back (0: none), and the log10 probabilities."""
-        width = int(self.codes.max()) + 1
-        seen = np.ones(width)
-        seen[0] = 256 - (width - 1)
-        children, spreads = [np.zeros((1, width), np.int32)], []
-        above, above_rows = np.zeros(1, np.int64), np.full((1, width), 1 / 256)
-        base, links = 0, []
-        for depth in range(int(self.depth.max(initial=0)) + 1):
-            own = self.depth == depth
-            contexts, which = np.unique(self.context[own], return_inverse=True)
-            counts = np.zeros((len(contexts), width))
-            np.add.at(counts, (which, self.codes[self.letter[own]]), self.n[own])
-            parent = np.searchsorted(above, contexts >> 8) if depth else np.zeros(len(contexts), np.int64)
-            shorter = above_rows[parent]
-            total = counts.sum(1, keepdims=True)
-            prior = PRIOR * (counts > 0).sum(1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = np.where(counts > 0, counts * np.log(counts / total / shorter), 0).sum(1)
-            state = (gain >= LEAST_GAIN) | (depth == 0)
-            rows = np.where(state[:, None], (counts + prior * shorter) / (total + prior), shorter)
-            first = base
-            if depth:
-                links.append((above_first + parent, self.codes[contexts & 0xFF], first + np.arange(len(contexts))))
-                children.append(np.zeros((len(contexts), width), np.int32))
-            spreads.append(rows)
-            above, above_rows, above_first = contexts, rows, first
-            base += len(contexts)
-        children = np.concatenate(children)
-        for node, code, child in links:
-            children[node, code] = child
-        if not spreads:
-            spreads = [np.full((1, width), 1 / 256)]
-        return children, np.log10(np.concatenate(spreads)).astype(np.float32)
-
-    def letter_scores(self, letters: np.ndarray) -> np.ndarray:
-        """Running sum of the letters' log10 probabilities, from 0 before the first."""
-        children, spreads = self.tables
-        at = np.flatnonzero(letters)
-        codes = self.codes[letters]
-        node = np.zeros(len(at), np.int32)
-        alive = np.arange(len(at))
-        for back in range(1, DEPTH + 1):
-            near = at[alive] - back
-            longer = np.where((near >= 0) & (letters[near] != 0), children[node[alive], codes[near]], 0)
-            alive = alive[longer > 0]
-            node[alive] = longer[longer > 0]
-        scores = np.zeros(len(letters) + 1)
-        scores[at + 1] = spreads[node, codes[at]]
-        return np.cumsum(scores)
-
-    def __getstate__(self) -> dict:
-        return {k: getattr(self, k) for k in ("depth", "context", "letter", "n")}
-
-
-def fit(texts: DataFrame) -> Tree:
-    """Learn the tree from every text of column text. Null texts count as empty."""
-    counted = texts.select("text").mapInArrow(_count_task, StructType([
-        StructField("depth", IntegerType()), StructField("context", LongType()),
-        StructField("letter", IntegerType()), StructField("n", LongType())]))
-    letters = F.sum("n").over(Window.partitionBy("depth", "context"))
-    sums = (counted.repartition("depth", "context").groupBy("depth", "context", "letter").agg(F.sum("n").alias("n"))
-            .withColumn("total", letters))
-    work = f"{new_work_dir(texts.sparkSession, 'contexts')}/sums"
-    sums.where(F.col("n") > 0).write.parquet(work)
-    sums = texts.sparkSession.read.parquet(work)
-    everything = sums.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = sums.where(F.col("total") >= max(2, everything * LEAST_SHARE)).drop("total").toArrow()
-    kept = kept.sort_by([("depth", "ascending"), ("context", "ascending"), ("letter", "ascending")])
-    return Tree(*(kept.column(c).to_numpy() for c in ("depth", "context", "letter", "n")))
+        yield pa.RecordBatch.from_arrays([pa.array(a) for a in merged()], ["sequence", "n"])
+
+
+def fit(documents: DataFrame) -> DataFrame:
+    """The probability p of the last letter of every sequence in ``documents`` (text, training).
+
+    Only texts with training set are learnt from.  Null texts count as empty.
+    """
+    counted = documents.select("text", "training").mapInArrow(_count_task, "sequence long, n long")
+    work = f"{new_work_dir(documents.sparkSession, 'sequences')}/counts"
+    counted.groupBy("sequence").agg(F.sum("n").alias("n")).write.parquet(work)
+    counts = documents.sparkSession.read.parquet(work)
+    letter, known = F.col("sequence").bitwiseAND(0xFF), F.col("n") > 0
+    chances = None
+    for depth in range(DEPTH + 1):
+        context = F.shiftright("sequence", 8 * (DEPTH - depth + 1))
+        level = (counts.groupBy(F.shiftleft(context, 8).bitwiseOR(letter).alias("sequence")).agg(F.sum("n").alias("n"))
+                 .withColumn("context", F.shiftright("sequence", 8)))
+        if chances is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            shorter = F.shiftleft(F.shiftright("context", 8), 8).bitwiseOR(letter)
+            level = level.withColumn("above", shorter).join(
+                chances.select(F.col("sequence").alias("above"), F.col("p").alias("shorter")), "above")
+        own = Window.partitionBy("context")
+        level = (level.withColumn("total", F.sum("n").over(own))
+                 .withColumn("prior", PRIOR * F.sum(known.cast("int")).over(own))
+                 .withColumn("gain", F.sum(F.when(known, F.col("n") * F.ln(F.col("n") / F.col("total") / F.col("shorter"))))
+                             .over(own)))
+        state = F.col("total") > 0
+        if depth:  # a context that reaches back before its text has a zero there
+            state = ((F.col("total") >= LEAST_COUNT) & (F.col("gain") >= LEAST_GAIN)
+                     & (F.col("context").bitwiseAND(0xFF) != 0))
+        smooth = (F.col("n") + F.col("prior") * F.col("shorter")) / (F.col("total") + F.col("prior"))
+        chances = level.select("sequence", F.when(state, smooth).otherwise(F.col("shorter")).alias("p"))
+    return chances
 
 
 WORDS = StructType([StructField("part", IntegerType()), StructField("block", LongType()),
-                    StructField("words", BinaryType()), StructField("counts", BinaryType())])
+                    StructField("words", BinaryType()), StructField("counts", BinaryType()),
+                    StructField("sequences", BinaryType())])
 TOTALS = StructType([StructField("block", LongType()), StructField("part", IntegerType()),
                      StructField("distinct", LongType()), StructField("tokens", LongType()),
-                     StructField("totals", BinaryType())])
+                     StructField("totals", BinaryType()), StructField("scores", BinaryType())])
 
 
-def _tokens(table: pa.Table):
+def _tokens(table: pa.Table, hashed: bool = True):
     """Slices of a block: rows, letters laid out, words and the texts' first words; hashes of the words."""
     for batch, data, offsets in arrow_text.slices(table.combine_chunks().to_batches(), "text"):
         low = arrow_text.NOT_BLANK[data]
         starts, ends, first = arrow_text.word_bounds(low != 0, offsets)
-        yield batch, low, starts, ends, first, arrow_text.span_hashes(low, starts, ends)
+        yield batch, low, starts, ends, first, arrow_text.span_hashes(low, starts, ends) if hashed else None
 
 
 def _parted(words: np.ndarray, parts: int) -> np.ndarray:
@@ -200,6 +145,20 @@ def _block_words(table: pa.Table) -> np.ndarray:
     return arrow_text.tally(np.concatenate([np.zeros(0, np.uint64), *(t[-1] for t in _tokens(table))]))[0]
 
 
+def _block_sequences(table: pa.Table) -> np.ndarray:
+    found = [arrow_text.tally(_sequences(spell(*t[1:5])[0]))[0] for t in _tokens(table, hashed=False)]
+    return arrow_text.tally(np.concatenate([np.zeros(0, np.int64), *found]))[0]
+
+
+def _packed(sequences: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well for numbers in order."""
+    return sequences.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
 def _words_task(parts: int):
     def run(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
@@ -210,17 +169,26 @@ def _words_task(parts: int):
         words = _block_words(table)
         own = np.zeros(len(words), np.int32)
         own[np.searchsorted(words, counted)] = counts
-        part = _parted(words, parts)
+        part, sequences = _parted(words, parts), _block_sequences(table)
+        asked = sequences % PRIME % parts
         rows = [(p, part == p) for p in range(parts)]
         return pa.table({"part": pa.array([p for p, _ in rows], pa.int32()),
                          "block": pa.array([block] * parts, pa.int64()),
                          "words": pa.array([words[m].tobytes() for _, m in rows], pa.binary()),
-                         "counts": pa.array([own[m].tobytes() for _, m in rows], pa.binary())})
+                         "counts": pa.array([own[m].tobytes() for _, m in rows], pa.binary()),
+                         "sequences": pa.array([_packed(sequences[asked == p]) for p in range(parts)], pa.binary())})
     return run
 
 
-def _totals_task(table: pa.Table) -> pa.Table:
-    """Sum a part's word counts over all blocks, and answer each block in the order it asked."""
+def _totals_task(table: pa.Table, chances: pa.Table) -> pa.Table:
+    """Sum a part's word counts over all blocks, and answer each block in the order it asked.
+
+    ``chances`` has the part's letter sequences, whose scores are answered in the same way.
+    """
+    learnt = chances.column("sequence").to_numpy()
+    order = np.argsort(learnt)
+    learnt, scores = learnt[order], np.log10(chances.column("p").to_numpy()[order]).astype(np.float32)
+    scored = [scores[np.searchsorted(learnt, _unpacked(b))].tobytes() for b in table.column("sequences").to_pylist()]
     words = [np.frombuffer(b, np.uint64) for b in table.column("words").to_pylist()]
     counts = [np.frombuffer(b, np.int32) for b in table.column("counts").to_pylist()]
     known, sums = arrow_text.tally(np.concatenate(words), np.concatenate(counts).astype(np.int64))
@@ -229,10 +197,24 @@ def _totals_task(table: pa.Table) -> pa.Table:
     distinct, tokens = once.copy(), once.copy()
     distinct[0], tokens[0] = (sums > 0).sum(), sums.sum()
     return pa.table({"block": table.column("block"), "part": table.column("part"), "distinct": pa.array(distinct),
-                     "tokens": pa.array(tokens), "totals": pa.array(answers, pa.binary())})
+                     "tokens": pa.array(tokens), "totals": pa.array(answers, pa.binary()),
+                     "scores": pa.array(scored, pa.binary())})
+
+
+def _letter_scores(letters: np.ndarray, sequences: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Running sum of the letters' scores, from 0 before the first."""
+    found = _sequences(letters)
+    # Looked up nearly in order, which is faster: each place stands in the bits below its sequence's upper ones.
+    bits = len(found).bit_length()
+    places = np.sort(found >> max(0, bits - 7) << bits | np.arange(len(found))) & ((1 << bits) - 1)
+    own = np.zeros(len(found))
+    own[places] = scores[np.searchsorted(sequences, found[places])]
+    sums = np.zeros(len(letters) + 1)
+    sums[1:][letters > 0] = own
+    return np.cumsum(sums)
 
 
-def _score_task(tree: Tree, parts: int, tokens: int, distinct: int, ends: int):
+def _score_task(parts: int, tokens: int, distinct: int, ends: int):
     base = float(tokens + distinct + 1)
 
     def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -242,6 +224,10 @@ def _score_task(tree: Tree, parts: int, tokens: int, distinct: int, ends: int):
         counts, part = np.zeros(len(words), np.int64), _parted(words, parts)
         for p, answer in zip(totals.column("part").to_pylist(), totals.column("totals").to_pylist(), strict=True):
             counts[part == p] = np.frombuffer(answer, np.int64)
+        sequences = _block_sequences(table)
+        scores, asked = np.zeros(len(sequences), np.float32), sequences % PRIME % parts
+        for p, answer in zip(totals.column("part").to_pylist(), totals.column("scores").to_pylist(), strict=True):
+            scores[asked == p] = np.frombuffer(answer, np.float32)
         out = []
         for batch, low, starts, finish, first, hashes in _tokens(table):
             c = counts[np.searchsorted(words, hashes)]
@@ -251,7 +237,7 @@ def _score_task(tree: Tree, parts: int, tokens: int, distinct: int, ends: int):
                 "doc_id": batch.column("doc_id"), "n_tokens": pa.array(n), "n_known": pa.array(sums(c > 0, first) + (ends > 0)),
                 "train_tokens": pa.array(np.full(len(n), tokens)),
                 "base_score": pa.array(sums(np.log10(c + 1.0), first) + np.log10(ends + 1.0) - n * np.log10(base)),
-                "score": pa.array(np.diff(tree.letter_scores(letters)[begins]))}))
+                "score": pa.array(np.diff(_letter_scores(letters, sequences, scores)[begins]))}))
         return pa.Table.from_batches(out)
     return run
 
@@ -265,18 +251,19 @@ def score(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     sign.  With no training text at all every letter is equally likely.
 
     Word counts are exact: texts are dealt into blocks, each block sends its distinct
-    words as packed arrays to the parts that add them up, and gets its answers back.
+    words as packed arrays to the parts that add them up, and gets its answers back, with
+    the scores of its letter sequences.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
-    tree = fit(documents.where("training"))
     size, ends = documents.agg(F.sum(F.octet_length("text")), F.sum(F.col("training").cast("long"))).first()
     blocks = 1 + (size or 0) // block_bytes
     parts = int(min(blocks, 1 + blocks // 4))
     dealt = documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     work = f"{new_work_dir(spark, 'word-counts')}/totals"
-    (dealt.groupBy("block").applyInArrow(_words_task(parts), WORDS)
-     .groupBy("part").applyInArrow(_totals_task, TOTALS).write.parquet(work))
+    chances = fit(documents).withColumn("part", (F.col("sequence") % PRIME % parts).cast("int"))
+    (dealt.groupBy("block").applyInArrow(_words_task(parts), WORDS).groupBy("part")
+     .cogroup(chances.groupBy("part")).applyInArrow(_totals_task, TOTALS).write.parquet(work))
     totals = spark.read.parquet(work)
     distinct, tokens = totals.agg(F.sum("distinct"), F.sum("tokens")).first()
     ends = ends or 0
@@ -284,5 +271,5 @@ def score(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     scored = StructType([StructField("doc_id", documents.schema["doc_id"].dataType), StructField("n_tokens", LongType()),
                          StructField("n_known", LongType()), StructField("train_tokens", LongType()),
                          StructField("base_score", DoubleType()), StructField("score", DoubleType())])
-    return (dealt.groupBy("block").cogroup(totals.select("block", "part", "totals").groupBy("block"))
-            .applyInArrow(_score_task(tree, parts, tokens, distinct, ends), scored))
+    return (dealt.groupBy("block").cogroup(totals.select("block", "part", "totals", "scores").groupBy("block"))
+            .applyInArrow(_score_task(parts, tokens, distinct, ends), scored))

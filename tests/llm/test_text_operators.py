@@ -1,9 +1,10 @@
 """Each operator against a plain version, on small rows made up here, odd ones included."""
 
+import functools
 import hashlib
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -131,8 +132,44 @@ def test_language_scores(documents, texts, spark):
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert (found[i].n_tokens, found[i].n_known) == (len(words), sum(w in counts for w in words))
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
-    tree = suffix_tree_lm.fit(rows)
-    assert np.allclose((10 ** tree.tables[1].astype(float)) @ np.append(256 - len(tree.tables[1][0]) + 1, np.ones(len(tree.tables[1][0]) - 1)), 1, atol=1e-4)
+        assert found[i].score == pytest.approx(sum(plain_suffix_tree(tokens, lambda i: i % 5 != 0, i)), rel=1e-5)
+
+
+@functools.cache
+def plain_counts(spelt: tuple[str, ...]) -> dict[str, Counter]:
+    counts = defaultdict(Counter)
+    for text in spelt:
+        for at in range(6, len(text)):
+            for depth in range(7):
+                counts[text[at - depth:at]][text[at]] += 1
+    return counts
+
+
+def plain_suffix_tree(tokens, training, which):
+    """Log10 probabilities of a text's letters, from counts of all contexts in dictionaries."""
+    spelt = {i: ("\0" * 6 + "".join(w + " " for w in t[:-1]).replace("\x00", "A").encode().decode("latin-1") + "\n") for i, t in tokens.items()}
+    counts = plain_counts(tuple(t for i, t in spelt.items() if training(i)))
+
+    @functools.cache
+    def chances(context: str) -> list[float]:
+        shorter, own = chances(context[1:]) if context else [1 / 256] * 256, counts.get(context, {})
+        total = sum(own.values())
+        gain = sum(n * np.log(n / total / shorter[ord(c)]) for c, n in own.items())
+        if context and (total < 2 or gain < 10 or context[0] == "\0"):
+            return shorter
+        row = [(own.get(chr(c), 0) + 4 * len(own) * shorter[c]) / (total + 4 * len(own)) for c in range(256)]
+        assert sum(row) == pytest.approx(1)
+        return row
+
+    text = spelt[which]
+    return [np.log10(chances(text[at - 6:at])[ord(text[at])]) for at in range(6, len(text))]
+
+
+def test_language_scores_keep_rare_words_of_a_large_corpus(spark):
+    # Made-up: ten copies of a word among three million other letters.
+    rows = [(i, "zqxjwv", i > 0) for i in range(11)] + [(100 + i, made_up(i, 1000) * 60, True) for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    assert suffix_tree_lm.score(table).where("doc_id = 0").first().score > -12
 
 
 def test_toxicity_learns_made_up_insults(spark):
