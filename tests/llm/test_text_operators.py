@@ -95,11 +95,34 @@ def test_near_duplicates_around_a_common_passage(spark):
 def test_line_runs(documents, spark):
     lines = spark.createDataFrame([(1, "a\nb\n\nc\nd"), (2, "c\nd\na\nb\nx"), (3, "b\nc"), (4, None), (5, ""), (6, "a\nb")],
                                   "doc_id long, text string")
-    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_runs.remove_repeated_lines(lines).collect()}
-    assert found == {1: ("a\nb\n\nc\nd", 5, 0), 2: ("x", 5, 4), 3: ("b\nc", 2, 0), 4: (None, 0, 0), 5: ("", 1, 0),
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_runs.remove_repeated_lines(lines, least_chars=2).collect()}
+    assert found == {1: ("a\nb\n\nc\nd", 5, 0), 2: ("x", 5, 4), 3: ("", 2, 2), 4: (None, 0, 0), 5: ("", 1, 0),
                      6: ("", 2, 2)}
 
 
+def test_line_runs_by_their_characters(spark):
+    """Made-up verse with blank lines, pairs of braces, and repeats within a text, against every possible run."""
+    rng = random.Random(8)
+    verse = "\n\n".join(made_up(i, 3) for i in range(500, 508))
+    texts = [verse, "}\n}\nown", "}\n}\nother", "before\n" + verse.replace("\n\n", "\n") + "\nafter", "la\n" * 60]
+    texts += ["\n".join(rng.choices(["a" * 9, "b" * 17, "c" * 30, "d" * 41, "e", ""], k=12)) for _ in range(40)]
+    seen, want = {}, []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        full, gone = [at for at, line in enumerate(lines) if line], set()
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                run = tuple(lines[at] for at in full[a:b + 1])
+                if sum(map(len, run)) >= 40:
+                    first, last = seen.setdefault(run, (i, full[b]))
+                    gone |= {at for at in full[a:b + 1] if first < i or at > last}
+        want.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_runs.remove_repeated_lines(table).collect()}
+    assert want[2] == texts[2] and want[3] == "before\nafter"
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def test_repeated_strings_go(documents, texts):
     seen, want = set(), {}
     for i, text in enumerate(texts):
