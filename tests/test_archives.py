@@ -125,3 +125,25 @@ def test_csv_files_bind_by_header(spark, scratch):
     assert got == {"site=1/a.csv": _expected(HEADER, ROWS), "b.csv": _expected(HEADER, ROWS)}
     assert [r["message"] for r in refused_files(spark, scratch).collect()][0].startswith(
         "Missing required columns: clouds_all")
+
+
+def test_csv_files_are_never_held_whole(spark, scratch):
+    # Made-up rows; the second file has line breaks in quoted fields, the third has blank lines only.
+    rows = [[f"{i}", *ROWS[0][1:]] for i in range(3000)]
+    odd = [["a\n\"b\", c", *ROWS[0][1:]], *rows[:5]]
+    for name, lines in (("a +%20.csv", rows), ("b.csv", odd)):
+        with open(os.path.join(scratch, name), "wb") as fh:
+            fh.write(_csv(HEADER, lines))
+    with open(os.path.join(scratch, "c.csv"), "wb") as fh:
+        fh.write(b"\n\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "1000")  # stands for the 2 GB that one value can hold
+    try:
+        found = scan_csv(spark, scratch, relative_to=scratch)
+        got = {(r["file_name"], r["line_number"]): r[HEADER[0]] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert got == {(n, i): r[0] for n, lines in (("a +%20.csv", rows), ("b.csv", odd)) for i, r in enumerate(lines)}
+    assert [r["path"].rsplit("/", 1)[1] for r in refused_files(spark, scratch).collect()] == ["c.csv"]
