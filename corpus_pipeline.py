@@ -34,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove runs of lines that occur earlier; documents left without any text go."""
     cleaned = line_runs.remove_repeated_lines(docs)
-    emptied = (F.col("n_removed") > 0) & (F.trim("text") == "")
+    emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
     return _as_documents(cleaned.where(F.col("text").isNull() | ~emptied), docs.columns)
 
 

@@ -1,0 +1,9 @@
+import corpus_pipeline
+
+
+def test_copies_that_keep_only_blank_lines_go(spark):
+    # Made-up paragraphs.
+    text = "\n\n".join(letter * 50 for letter in "abcd")
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n\n"), (4, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 3, 4]
