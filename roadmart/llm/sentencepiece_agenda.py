@@ -203,11 +203,12 @@ def _encode_task(model: bytes, text_column: str, carried: list[str]):
             cuts = np.cumsum(counts)
             own = [ids[end - n:end].tolist() for end, n in zip(cuts, counts, strict=True)]
             checked = vocab.library.encode(texts, num_threads=1)
-            agrees = [a == b for a, b in zip(own, checked, strict=True)]
-            added = {"ids": arrow_text.lists(counts, pa.array(ids, pa.int32())) if all(agrees)
-                     else pa.array(checked, pa.list_(pa.int32())),
-                     "decoded": pa.array(vocab.library.decode(checked, num_threads=1), pa.string()),
-                     "agrees": pa.array(agrees)}
+            wrong = sum(a != b for a, b in zip(own, checked, strict=True))
+            if wrong:
+                raise ValueError(f"the ids of {wrong} of {len(texts)} texts differ from the sentencepiece library's")
+            added = {"ids": arrow_text.lists(counts, pa.array(ids, pa.int32())),
+                     "decoded": pa.array(vocab.library.decode(own, num_threads=1), pa.string()),
+                     "agrees": pa.array([True] * len(texts))}
             yield arrow_text.with_results(batch, carried, added)
     return run
 
@@ -217,8 +218,8 @@ def encode_texts(documents: DataFrame, model_file: str, text_column: str = "text
     """Encode whole texts to piece ids and decode them again.
 
     Adds ids, decoded and agrees.  Every Arrow batch is checked against the
-    sentencepiece library: should a text's ids differ, the library's stand and agrees
-    is false.  Null and empty texts have no ids and decode to an empty text.
+    sentencepiece library: should a text's ids differ, the job fails, so agrees is true
+    in every row.  Null and empty texts have no ids and decode to an empty text.
     ``carried`` names the input columns to return, all by default.  The model file is
     read once, where the job starts, and travels with the tasks.
     """

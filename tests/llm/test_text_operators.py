@@ -5,8 +5,11 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from roadmart.llm import (dart_minhash, decontaminate, edit_counts, embedding_links, grouped_suffixes, line_runs,
@@ -234,6 +237,17 @@ def test_pieces_equal_the_library(documents, texts):
     assert all(r.agrees and r.decoded == (r.text or "") for r in coded)
 
 
+def test_pieces_that_differ_from_the_library_are_an_error(monkeypatch):
+    library = SimpleNamespace(encode=lambda texts, num_threads: [[1]] * len(texts), decode=lambda ids, num_threads: ["x"] * len(ids))
+    monkeypatch.setattr(sentencepiece_agenda, "vocabulary", lambda model: SimpleNamespace(library=library))
+    batch = pa.RecordBatch.from_pydict({"text": ["a", "b"]})
+    task = sentencepiece_agenda._encode_task(b"", "text", [])
+    for ids, fails in (([1, 1], False), ([1, 2], True)):
+        monkeypatch.setattr(sentencepiece_agenda, "encode", lambda texts, vocab, ids=ids: (np.array(ids), np.array([1, 1])))
+        with pytest.raises(ValueError, match="1 of 2") if fails else nullcontext():
+            assert next(task([batch])).column("ids").to_pylist() == [[1], [1]]
+
+
 def test_edits_count_as_the_whole_text():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         tokens = edit_counts.counter(file.read())
