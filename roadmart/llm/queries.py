@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.llm import (dart_minhash, decontaminate, embedding_links, line_runs, sentencepiece_agenda,
-                          substring_dedup, suffix_tree_lm, toxicity)
+from roadmart.llm import (dart_minhash, decontaminate, embedding_links, line_runs, quality_rules,
+                          sentencepiece_agenda, substring_dedup, suffix_tree_lm, toxicity)
 from roadmart.sources.tables import read_table
 
 
@@ -71,3 +71,9 @@ def repeated_substring_removal(spark: SparkSession, tables_dir: str) -> DataFram
     found = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                         F.col("sha256").alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its word and line counts and whether the quality rules keep it."""
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return quality_rules.judge(read_table(spark, tables_dir, "documents"), labels)
