@@ -1,9 +1,9 @@
 """Keyed merges expressed as joins: upsert, insert-if-missing, delete-insert,
 and the high-water mark.
 
-Parquet has no MERGE, so each merge is an anti join plus a union over the
-rows the update can touch; the storage layer limits the target to the
-partitions the update touches before calling these.
+Parquet has no MERGE, so each merge returns the rows that the update can
+touch as they are afterwards; the storage layer limits the target to the
+months the update touches before calling these.
 """
 
 from __future__ import annotations
@@ -26,16 +26,12 @@ def upsert(target: DataFrame, updates: DataFrame, keys=("observation_id",),
     Applying the same updates twice gives the same table.
     """
     keys = list(keys)
-    columns = target.columns
-    untouched = target.join(updates.select(*keys), keys, "left_anti")
-    if keep:
-        kept = target.select(*keys, *[F.col(c).alias(f"_kept_{c}") for c in keep])
-        refreshed = updates.join(kept, keys, "left").withColumns(
-            {c: F.coalesce(F.col(f"_kept_{c}"), F.col(c)) for c in keep})
-        refreshed = refreshed.select(*columns)
-    else:
-        refreshed = updates.select(*columns)
-    return untouched.select(*columns).unionByName(refreshed)
+    old, new = F.col("_old"), F.col("_new")
+    both = (target.select(*keys, F.struct(*target.columns).alias("_old"))
+            .join(updates.select(*keys, F.struct(*target.columns).alias("_new")), keys, "full_outer"))
+    return both.select(*[
+        (F.coalesce(old[c], new[c]) if c in keep else F.when(new.isNull(), old[c]).otherwise(new[c])).alias(c)
+        for c in target.columns])
 
 
 def insert_missing(target: DataFrame, rows: DataFrame, keys=("batch_id",),

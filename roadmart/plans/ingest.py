@@ -116,10 +116,12 @@ def run_load(wh: Warehouse, source: DataFrame, params: LoadParams,
 
     Raises :class:`validate.LoadRefused` when the window holds no accepted
     rows (nothing is written) or a gate check fails (only the quarantine is
-    written).  ``stop_after`` ends the run after the named write step, as
+    written), and :class:`validate.MissingColumnsError` when the source lacks
+    required columns.  ``stop_after`` ends the run after the named write step, as
     an interrupted run would; rerunning without it finishes the load.
     """
     spark = wh.spark
+    validate.require_columns(source)
     mark = stored_mark(wh, params.pipeline)
     start, end = effective_bounds(params, mark)
     recorded = (wh.runs().where(F.col("batch_id") == params.batch_id)

@@ -3,27 +3,27 @@ the fact, dimensions and marts, under one root folder.
 
 Layout and why:
 
-* ``raw`` and ``fact`` are partitioned by event month and written
-  hash-partitioned on (month, id), so no month is ever written by one task.  An observation's id
-  covers its event time, so a row never changes month, and a merge reads and
-  rewrites only the months its updates touch (dynamic partition overwrite).
+* The raw table and the fact are kept by event month, and the months are written
+  hash-partitioned on (month, id), so no month is written by one task.  An observation's id
+  covers its event time, so a row never changes month, and a merge reads and rewrites only
+  the months its updates touch.
+* A merge writes new month folders beside the old ones.  A version file, written last,
+  says which folder holds each month (see :mod:`roadmart.sources.versions`), so a job that
+  stops half-way changes nothing.  Comparing two versions tells which months changed.
+* The fact, the dimensions and the marts share one series of versions: readers see those of
+  one build together.
 * ``load_runs`` and ``check_results`` are partitioned by ``batch_id`` and
   ``load_marks`` by ``pipeline_name``: writing one batch or one pipeline
   replaces exactly that partition, so every control write is safe to repeat.
 * ``quarantine`` is partitioned by ``batch_id``; reloading a batch replaces
   its own folder and leaves the others alone.
-* Models (dimensions, marts) are rebuilt whole.
-
-Parquet has no transactions.  Writes are ordered so a stopped job can be
-rerun to the same end state: the raw merge is first written whole to a
-staging folder named for the batch and the mark it started from, then
-published; a rerun that finds that staging complete publishes it again
-instead of merging a half-published table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable, Iterable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadmart.schemas import CHECKS, MARKS, RAW, RUNS
-from roadmart.session import shared_dir
+from roadmart.sources.versions import Versions
 
 MONTH = "event_month"
 
@@ -62,16 +62,14 @@ def _local(path: str) -> str | None:
     return None
 
 
-def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
-    return T.StructType(list(schema.fields) + list(fields))
-
-
 class Warehouse:
     """Tables of one warehouse below ``root`` (a folder all executors reach)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.raw_versions = Versions(spark, self.path("raw", "versions"))
+        self.model_versions = Versions(spark, self.path("models", "versions"))
 
     # ------------------------------------------------------------ paths
 
@@ -95,13 +93,19 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_months(self, folders: dict[str, str], schema: T.StructType,
+                    months: Iterable[str] | None = None) -> DataFrame:
+        """Rows of a table whose months lie in these folders, or of the given ``months`` only."""
+        wanted = folders if months is None else [m for m in months if m in folders]
+        paths = [self.path(folders[m], f"{MONTH}={m}") for m in sorted(wanted)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def raw(self) -> DataFrame:
-        return self._read("raw", _with(RAW, T.StructField(MONTH, T.StringType()))).drop(MONTH)
+        return self.raw_months(None)
 
-    def raw_months(self, months: list[str]) -> DataFrame:
-        """Raw rows of the given event months only (partition pruning)."""
-        df = self._read("raw", _with(RAW, T.StructField(MONTH, T.StringType())))
-        return df.where(F.col(MONTH).isin(*months)).drop(MONTH)
+    def raw_months(self, months: Iterable[str] | None) -> DataFrame:
+        """Raw rows of the given event months only."""
+        return self.read_months(self.raw_versions.latest()[1], RAW, months)
 
     def runs(self) -> DataFrame:
         return self._read("load_runs", RUNS).select(*RUNS.fieldNames())
@@ -118,14 +122,19 @@ class Warehouse:
         return df if batch_id is None else df.where(F.col("batch_id") == batch_id)
 
     def model(self, name: str) -> DataFrame | None:
-        path = self.path("models", name)
-        return self.spark.read.parquet(path) if self._exists(path) else None
+        """A dimension, mart or report as last published."""
+        folder = self.model_versions.latest()[1].get("tables", {}).get(name)
+        return self.spark.read.parquet(self.path(folder)) if folder else None
 
     # ----------------------------------------------------------- writes
 
-    @staticmethod
-    def _month(df: DataFrame) -> DataFrame:
-        return df.withColumn(MONTH, F.date_format("observed_at", "yyyy-MM"))
+    def write_months(self, rows: DataFrame, table: str) -> dict[str, str]:
+        """Write rows to a new folder of ``table``; returns the folder of each month written."""
+        folder = f"{table}/data/{uuid.uuid4().hex}"
+        (rows.withColumn(MONTH, F.date_format("observed_at", "yyyy-MM")).repartition(MONTH, "observation_id")
+         .write.partitionBy(MONTH).parquet(self.path(folder)))
+        names = self.raw_versions.names(self.path(folder))
+        return {name.partition("=")[2]: folder for name in names if name.startswith(f"{MONTH}=")}
 
     def _write_partitions(self, df: DataFrame, name: str, key: str, *spread: str) -> None:
         """Replace exactly the partitions of ``key`` present in ``df``.
@@ -139,24 +148,26 @@ class Warehouse:
 
     def replace_raw(self, rows: DataFrame) -> None:
         """Replace the whole raw table (full refresh)."""
-        (self._month(rows.select(*RAW.fieldNames())).repartition(MONTH, "observation_id")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(self.path("raw")))
+        version, _ = self.raw_versions.latest()
+        self.raw_versions.publish(version, self.write_months(rows.select(*RAW.fieldNames()), "raw"))
 
-    def merge_raw(self, merged_months: callable, months: list[str]) -> None:
+    def merge_raw(self, merged_months: Callable[[DataFrame], DataFrame], months: list[str]) -> None:
         """Publish a merge of the raw table restricted to ``months``.
 
         ``merged_months(target)`` returns the merged rows of those months
         given their current rows.  It always starts from the months as they
         are now, so a rerun after a stop keeps what other loads wrote in
-        between.  The result is checkpointed before it replaces the months,
-        because they are read from the folder that it is written to.
+        between.
         """
-        shared_dir(self.spark)
-        merged = self._month(merged_months(self.raw_months(months)).select(*RAW.fieldNames())).checkpoint()
-        (merged.repartition(MONTH, "observation_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.path("raw")))
+        version, folders = self.raw_versions.latest()
+        merged = merged_months(self.read_months(folders, RAW, months)).select(*RAW.fieldNames())
+        others = {month: folder for month, folder in folders.items() if month not in months}
+        self.raw_versions.publish(version, others | self.write_months(merged, "raw"))
+
+    def changed_months(self, folders: dict[str, str], since: int | None) -> dict[str, str]:
+        """Those of the raw table's month ``folders`` written after version ``since``; None stands for all."""
+        before = self.raw_versions.read(since) if since else {}
+        return {month: folder for month, folder in folders.items() if before.get(month) != folder}
 
     def write_quarantine(self, rejected: DataFrame, batch_id: str | None) -> None:
         """Replace the quarantine of ``batch_id`` (or of every batch id the
@@ -190,11 +201,22 @@ class Warehouse:
         """Replace the mark rows of the pipelines present in ``rows``."""
         self._write_partitions(rows.select(*MARKS.fieldNames()), "load_marks", "pipeline_name")
 
+    def write_model(self, df: DataFrame, name: str) -> str:
+        """Write a model to a new folder, which counts once it is published."""
+        folder = f"models/data/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(self.path(folder))
+        return folder
+
+    def publish_models(self, tables: dict[str, str], **state) -> None:
+        """Make these tables' folders, and what else ``state`` holds, current in one step."""
+        version, now = self.model_versions.latest()
+        self.model_versions.publish(version, now | state | {"tables": now.get("tables", {}) | tables})
+
     def replace_model(self, df: DataFrame, name: str) -> DataFrame:
         """Rebuild a model table whole and return it read back."""
-        path = self.path("models", name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        folder = self.write_model(df, name)
+        self.publish_models({name: folder})
+        return self.spark.read.parquet(self.path(folder))
 
     # ------------------------------------------------------------ seed
 

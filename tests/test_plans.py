@@ -9,8 +9,8 @@ def _plan(df) -> str:
 
 def test_merge_reads_only_touched_months(spark, small):
     wh = catalog.fresh_warehouse(spark, small)
-    plan = _plan(wh.raw_months(["2018-06"]))
-    assert "PartitionFilters: [isnotnull(event_month" in plan and "= 2018-06" in plan
+    files = wh.raw_months(["2018-06"]).inputFiles()
+    assert files and all("event_month=2018-06" in name for name in files)
 
 
 def test_hourly_mart_reads_two_columns(spark, small):
