@@ -99,10 +99,19 @@ def plain_decimal_text(col: Column) -> Column:
     """Shortest decimal text of a double, with a point and no exponent.
 
     ``280.0``, ``0.25``, ``0.0005``, ``10000000.0``; infinities print as
-    ``inf``/``-inf`` and NaN as ``nan``.  Very large and very small doubles
-    come out in exponent form (``5.0E-4``), so the mantissa digits are
-    shifted around the point here, inside the JVM.
+    ``inf``/``-inf`` and NaN as ``nan``.  A text of up to 15 digits without an
+    exponent is what the JVM prints already.  Other doubles are rare in
+    measurements; their long expression stands in a lambda, which Spark
+    interprets, so that it doesn't swell the generated code of every row.
     """
+    text = col.cast("string")
+    short = col.between(-1e7, 1e7) & (F.length(text) <= 16) & ~text.contains("E")
+    return F.when(short, text).otherwise(F.transform(F.array(col), _rare_decimal_text)[0])
+
+
+def _rare_decimal_text(col: Column) -> Column:
+    """The text of any double.  Very large and very small ones come out in exponent form
+    (``5.0E-4``), so the mantissa digits are shifted around the point."""
     s = F.upper(_shortest_text(col))
     mantissa = F.substring_index(s, "E", 1)
     exponent = F.substring_index(s, "E", -1).cast("int")

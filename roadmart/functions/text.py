@@ -58,10 +58,18 @@ def parse_number(col: Column) -> Column:
     """Double of a plain decimal or exponent text, or of ``inf``/``infinity``.
 
     Surrounding white space is ignored.  Missing tokens, NaN in any spelling
-    and anything else that is not wholly a number give null.  A text made
-    only of digits, signs, points and exponent letters is a number exactly
-    when the JVM's decimal parser accepts it, so no regular expression runs.
+    and anything else that is not wholly a number give null.  A text that
+    starts and ends with a digit and holds no x (as hexadecimal numbers do)
+    is a number exactly when the JVM's parser accepts it; the few others take
+    a longer way, which Spark interprets so that generated code stays small.
     """
+    digits = F.substring(col, 1, 1).between("0", "9") & F.substring(col, -1, 1).between("0", "9")
+    return F.when(digits & ~F.contains(col, F.lit("x")) & ~F.contains(col, F.lit("X")), col.try_cast("double")).otherwise(
+        F.transform(F.array(col), _unusual_number)[0])
+
+
+def _unusual_number(col: Column) -> Column:
+    """The number of any text: padded, signed, infinite or none at all."""
     text = strip_space(null_if_missing(col))
     lowered = F.lower(text)
     infinite = F.when(F.substring(text, 1, 1) == "-", F.lit(float("-inf"))).otherwise(

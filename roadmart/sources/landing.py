@@ -10,23 +10,25 @@ ROW_KEYS = ("file_name", "landed_at", "line_number")
 
 
 def latest_landings(readings: DataFrame) -> DataFrame:
-    """Rows of each file's latest landing, rows identical in every column once.
+    """Rows of each file's latest landing, copies once.
 
-    A file landed again supersedes its earlier landings.  Only the three key
-    columns are shuffled: one map-side combined count per (file, landing,
-    line) gives both each file's latest landing and the keys that occur more
-    than once.  The landed rows themselves never cross the network, except
-    the copies, which are de-duplicated on their own.  The semi and anti
-    joins against those small key sets are broadcast when adaptive execution
-    measures them small and otherwise shuffled with skew splitting, so a
-    file holding a large share of all rows never lands in one task.
+    A file landed again supersedes its earlier landings.  Only the key columns
+    and each row's place in its stored file are shuffled: one map-side combined
+    aggregate per (file, landing, line) gives both each file's latest landing
+    and the first place of the keys that occur more than once.  The landed rows
+    themselves are read once and never cross the network; joins with those
+    small sets are broadcast when adaptive execution measures them small and
+    otherwise shuffled with skew splitting, so a file holding a large share of
+    all rows never lands in one task.
+
+    ``readings`` must come straight from stored files, whose row positions tell
+    copies apart.
     """
     keys = list(ROW_KEYS)
-    counts = readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = readings.select("*", place.alias("_place"))
+    counts = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), F.min("_place").alias("_first"))
     latest = counts.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    repeated = (counts.where(F.col("copies") > 1)
-                .join(latest, ["file_name", "landed_at"], "left_semi").select(*keys))
-    current = readings.join(latest, ["file_name", "landed_at"], "left_semi")
-    single = current.join(repeated, keys, "left_anti")
-    once = current.join(repeated, keys, "left_semi").dropDuplicates()
-    return single.unionByName(once)
+    repeated = counts.where(F.col("copies") > 1).select(*keys, "_first")
+    return (placed.join(latest, ["file_name", "landed_at"], "left_semi").join(repeated, keys, "left")
+            .where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(*readings.columns))
