@@ -218,13 +218,13 @@ def tag_batch(source: DataFrame, start: datetime | None = None,
     return tagged.withColumn("observation_id", F.when(accepted, ident))
 
 
-def clean_from_tagged(tagged: DataFrame) -> DataFrame:
-    """Accepted window rows of a tagged batch with their ids."""
+def clean_from_tagged(tagged: DataFrame, *carried: str) -> DataFrame:
+    """Accepted window rows of a tagged batch with their ids, and its ``carried`` columns."""
     return tagged.where(F.col("in_window") & F.col("rejection_reason").isNull()).select(
         "observation_id", "file_name", "source_row_number", "observed_at", "holiday",
         F.col("temp").alias("temp_kelvin"), "rain_1h", "snow_1h",
         F.col("clouds_int").alias("clouds_all"), "weather_main", "weather_description",
-        F.col("volume_int").alias("traffic_volume"),
+        F.col("volume_int").alias("traffic_volume"), *carried,
     )
 
 
@@ -236,13 +236,13 @@ def rejected_from_tagged(tagged: DataFrame) -> DataFrame:
     )
 
 
-def batch_summary(tagged: DataFrame) -> DataFrame:
-    """One row: source, window, accepted and rejected counts, the rejection
+def batch_summary(tagged: DataFrame, *keys: str) -> DataFrame:
+    """One row, or one for each value of ``keys``: source, window, accepted and rejected counts, the rejection
     rate (ties to even at 6 decimals), exact distinct ids and the accepted
     time range (null when nothing is accepted)."""
     accepted = F.col("in_window") & F.col("rejection_reason").isNull()
     rejected = F.col("in_window") & F.col("rejection_reason").isNotNull()
-    counts = tagged.agg(
+    counts = tagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("source_rows"),
         F.count_if(F.col("in_window")).alias("window_rows"),
         F.count_if(accepted).alias("accepted_rows"),
@@ -253,7 +253,7 @@ def batch_summary(tagged: DataFrame) -> DataFrame:
     )
     rate = ratio_half_even_double(F.col("rejected_rows"), F.greatest(F.col("window_rows"), F.lit(1)), 6)
     return counts.select(
-        "source_rows", "window_rows", "accepted_rows", "rejected_rows",
+        *keys, "source_rows", "window_rows", "accepted_rows", "rejected_rows",
         rate.alias("rejection_rate"), "distinct_observations",
         "min_observed_at", "max_observed_at",
     )
@@ -269,8 +269,8 @@ def nonempty_guard(summary: DataFrame) -> DataFrame:
     )
 
 
-def quality_gate(summary: DataFrame, batch_id: str) -> DataFrame:
-    """The three gate checks of a batch as rows of value, threshold, verdict.
+def quality_gate(summary: DataFrame, batch_id: str | Column) -> DataFrame:
+    """The three gate checks of each batch summarised as rows of value, threshold, verdict.
 
     The rejection rate is compared after rounding, so exactly 1% fails.
     """
@@ -289,9 +289,7 @@ def quality_gate(summary: DataFrame, batch_id: str) -> DataFrame:
                  F.col("accepted_rows").cast(dec).alias("threshold"),
                  (F.col("distinct_observations") == F.col("accepted_rows")).alias("passed")),
     )
-    return (summary.select(F.inline(rows))
-            .select(F.lit(batch_id).alias("batch_id"), "check_name", "check_value",
-                    "threshold", "passed"))
+    return summary.select(F.lit(batch_id).alias("batch_id"), F.inline(rows))
 
 
 def gate_failed_message() -> str:

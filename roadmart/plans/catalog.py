@@ -10,6 +10,7 @@ same folder always gives the same answer.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from roadmart.schemas import DEFAULT_LOOKBACK_HOURS, DEFAULT_PIPELINE, SOURCE_CO
 from roadmart.sources.landing import latest_landings
 from roadmart.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 #: Replay configuration: a fixed batch id and load clock make job results
 #: repeatable.
 REPLAY_BATCH_ID = "b0000000000000000000000000000001"
@@ -500,8 +503,18 @@ def changed_files(spark: SparkSession, tables_dir: str, force: bool = False) ->
 
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of every archive; archives that can't be read are written beside
+    them, and logged with their number."""
+    from roadmart.session import new_work_dir
     from roadmart.sources import archives
-    return archives.archive_rows(archives.unpack(_archives(spark, tables_dir)))
+    out = new_work_dir(spark, "archive-scan")
+    archives.unpack(_archives(spark, tables_dir)).write.parquet(f"{out}/unpacked")
+    unpacked = spark.read.parquet(f"{out}/unpacked")
+    archives.unpack_errors(unpacked).write.parquet(f"{out}/errors")
+    failed = spark.read.parquet(f"{out}/errors").count()
+    if failed:
+        log.warning("%d archives hold no readable .csv.gz member; see %s/errors", failed, out)
+    return archives.archive_rows(unpacked)
 
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -517,19 +530,26 @@ def row_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows of the changed archive versions; the manifest, errors and
-    refusals are written beside them as side outputs."""
+    """Staged rows of the changed archive versions; the manifest and the versions
+    that give no rows are written beside them as side outputs."""
     from roadmart.session import new_work_dir
     from roadmart.sources import archives
     out = new_work_dir(spark, "intake")
-    rows, manifest, errors, refused = archives.archive_intake(_archives(spark, tables_dir))
+    rows, manifest, problems = archives.archive_intake(_archives(spark, tables_dir))
     manifest.write.mode("overwrite").parquet(f"{out}/manifest")
-    errors.write.mode("overwrite").parquet(f"{out}/errors")
-    refused.write.mode("overwrite").parquet(f"{out}/refused")
+    problems.write.mode("overwrite").parquet(f"{out}/problems")
     rows.write.mode("overwrite").parquet(f"{out}/rows")
     return spark.read.parquet(f"{out}/rows")
 
 
+def ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table after loading every changed archive version."""
+    from roadmart.plans.archive_load import load_archives
+    wh = fresh_warehouse(spark, tables_dir)
+    load_archives(wh, _archives(spark, tables_dir), REPLAY_STARTED_AT)
+    return wh.raw()
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_warehouse(spark: SparkSession, tables_dir: str, seed_raw: bool):

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions import ntz_literal, utc_literal
@@ -29,10 +29,10 @@ from roadmart.schemas import (
 from roadmart.sources.warehouse import Warehouse
 
 
-def ledger_row(summary: DataFrame, batch_id: str, pipeline: str, full_refresh: bool,
+def ledger_row(summary: DataFrame, batch_id: str | Column, pipeline: str, full_refresh: bool,
                started_at: datetime, finished_at: datetime,
                start: datetime | None, end: datetime | None) -> DataFrame:
-    """The run ledger row of one load: mode, clocks, counts, rate and the
+    """The run ledger row of each load summarised: mode, clocks, counts, rate and the
     effective window bounds (null when open)."""
     none_ntz = F.lit(None).cast("timestamp_ntz")
     row = summary.select(

@@ -42,6 +42,7 @@ MODERATE_VOLUME = 2000
 TRAFFIC_STATES = ("light", "moderate", "heavy")
 
 DEFAULT_PIPELINE = "road_ingest_main"
+ARCHIVE_PIPELINE = "road_ingest_archives"
 DEFAULT_LOOKBACK_HOURS = 24
 
 #: Gate check names and the rejection-rate threshold.

@@ -3,18 +3,20 @@
 ``archive_files`` lists archive versions as binary rows (path, modification
 time, length, content).  Digests are computed by Spark in the JVM; only the
 unpacking of a ZIP's gzip CSV member runs Python, inside ``mapInPandas``, one
-archive at a time with pandas' C parser reading the member in bounded chunks.
+archive at a time, and the member is read as a stream, in chunks of lines.
 A gzip stream cannot be split, so each member is read by one task; the work
 spreads across archives, not within one.
 """
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 
 from roadmart.functions import null_if_missing
 from roadmart.schemas import SOURCE_COLUMNS
+from roadmart.session import shared_dir
 
 #: Rows of the unpacking pass: data lines, one header check per member, and
 #: errors for archives without a usable member.
@@ -89,7 +92,7 @@ def _unpack_one(path, mtime, content: bytes) -> Iterator[pd.DataFrame]:
         return
     try:
         yield from _read_member(zf, path, mtime, member)
-    except (OSError, EOFError, UnicodeDecodeError, zlib.error, pd.errors.ParserError) as exc:
+    except (OSError, EOFError, UnicodeDecodeError, zlib.error, csv.Error) as exc:
         row = _empty(path, mtime)
         row.update(kind="error", member=member,
                    message=f"Cannot read member {member} of archive {path}: {exc}")
@@ -97,31 +100,26 @@ def _unpack_one(path, mtime, content: bytes) -> Iterator[pd.DataFrame]:
 
 
 def _read_member(zf: zipfile.ZipFile, path, mtime, member) -> Iterator[pd.DataFrame]:
+    """The header check, then the data lines.  Each value belongs to the header name at its
+    place; values beyond the header are dropped, absent ones are null, blank lines don't count."""
+    csv.field_size_limit(1 << 30)
     with zf.open(member) as raw, gzip.open(raw) as unzipped:
-        text = io.TextIOWrapper(unzipped, encoding="utf-8", newline="")
-        try:
-            reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_filter=False,
-                                 chunksize=_CHUNK_ROWS)
-        except pd.errors.EmptyDataError:
-            yield _header_row(path, mtime, member, [])
-            return
-        header = None
+        lines = filter(None, csv.reader(io.TextIOWrapper(unzipped, encoding="utf-8-sig", newline="")))
+        header = next(lines, [])
+        yield _header_row(path, mtime, member, header)
+        places = {c: header.index(c) for c in SOURCE_COLUMNS if c in header}
         offset = 0
-        for chunk in reader:
-            if header is None:
-                header = list(chunk.columns)
-                yield _header_row(path, mtime, member, header)
+        while chunk := list(islice(lines, _CHUNK_ROWS)):
             out = pd.DataFrame({
                 "path": path, "modification_time": mtime, "kind": "row", "member": member,
                 "line_number": range(offset, offset + len(chunk)),
                 "missing": None, "message": None,
             })
             for c in SOURCE_COLUMNS:
-                out[c] = chunk[c].values if c in chunk.columns else None
+                at = places.get(c)
+                out[c] = None if at is None else [line[at] if at < len(line) else None for line in chunk]
             offset += len(chunk)
             yield out[UNPACKED.fieldNames()]
-        if header is None:
-            yield _header_row(path, mtime, member, [])
 
 
 def _header_row(path, mtime, member, header) -> pd.DataFrame:
@@ -161,29 +159,25 @@ def missing_columns(unpacked: DataFrame) -> DataFrame:
 
 
 def unpack_errors(unpacked: DataFrame) -> DataFrame:
-    """Archives without a gzip CSV member."""
+    """Archives without a gzip CSV member, or with one that can't be read."""
     return unpacked.where(F.col("kind") == "error").select("path", "modification_time", "message")
 
 
-def archive_intake(archives: DataFrame, force: bool = False):
+def archive_intake(archives: DataFrame, force: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stage the rows of changed archive versions as loader input.
 
-    Returns ``(rows, manifest, errors, refused)``: the staged rows (path,
-    modification time, digest, zero-based source row number and the nine
-    source texts), a manifest row per kept version, archives without a
-    gzip CSV member, and members refused for lacking required columns.
+    Returns ``(rows, manifest, problems)``: the staged rows (path, modification time,
+    digest, zero-based source row number and the nine source texts), a manifest row per
+    kept version, and the versions that give no rows, each with a message: those without
+    a readable gzip CSV member and those lacking required columns.  Every archive is
+    unpacked once, into ``spark.checkpoint.dir``.
     """
+    shared_dir(archives.sparkSession)
     kept = changed_files(archives, force)
-    chosen = archives.join(kept.select("path", "modification_time"),
-                           ["path", "modification_time"], "left_semi")
-    unpacked = unpack(chosen)
-    refused = missing_columns(unpacked)
-    rows = (archive_rows(unpacked)
-            .join(refused.select("path", "modification_time"), ["path", "modification_time"],
-                  "left_anti")
-            .join(kept.select("path", "modification_time", "sha256"),
-                  ["path", "modification_time"], "inner")
-            .select("path", "modification_time", "sha256",
-                    F.col("line_number").alias("source_row_number"), *SOURCE_COLUMNS))
-    manifest = file_manifest(chosen)
-    return rows, manifest, unpack_errors(unpacked), refused
+    version = ["path", "modification_time"]
+    chosen = archives.join(kept.select(*version), version, "left_semi")
+    unpacked = unpack(chosen).checkpoint()
+    problems = unpack_errors(unpacked).unionByName(missing_columns(unpacked).drop("missing"))
+    rows = (archive_rows(unpacked).join(problems, version, "left_anti").join(kept.select(*version, "sha256"), version)
+            .select(*version, "sha256", F.col("line_number").alias("source_row_number"), *SOURCE_COLUMNS))
+    return rows, file_manifest(chosen), problems

@@ -10,9 +10,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from roadmart.schemas import MISSING_TOKENS, SOURCE_COLUMNS
+import sqlcheck
+from roadmart.plans.archive_load import load_archives
+from roadmart.schemas import EMPTY_WINDOW_MESSAGE, GATE_FAILED_MESSAGE, MISSING_TOKENS, SOURCE_COLUMNS
+from roadmart.session import new_work_dir
 from roadmart.sources import archives
 from roadmart.sources.csv_files import refused_files, scan_csv
+from roadmart.sources.warehouse import Warehouse
 
 # Made-up readings for the test, with quoted commas, quotes, a line break
 # inside a field, padding and missing-value tokens.
@@ -95,7 +99,7 @@ def test_manifest_and_changes(spark):
     assert forced == 1
     manifest = archives.file_manifest(listing).collect()
     assert all(r["bytes"] == len(one) or r["bytes"] == len(two) for r in manifest)
-    intake, manifest2, _, _ = archives.archive_intake(listing)
+    intake, manifest2, _ = archives.archive_intake(listing)
     assert intake.count() == len(ROWS)
     assert manifest2.count() == 3
 
@@ -109,6 +113,48 @@ def test_row_numbers_restart_per_version(spark):
     assert sorted(tuple(r)[1:] for r in per) == [(0, 119, 120), (0, 119, 120)]
 
 
+def test_ragged_lines_keep_their_columns(spark):
+    header, (full, *_) = list(SOURCE_COLUMNS), ROWS
+    line = ",".join(dict(zip(HEADER, full))[c] for c in header)
+    text = "\ufeff" + ",".join(header) + f"\n{line},\n{line}\n\n{line},surplus,more\n2018,1\n"
+    listing = _listing(spark, [("a.zip", _zip([("r.csv.gz", gzip.compress(text.encode()))]))])
+    rows = archives.archive_rows(archives.unpack(listing)).orderBy("line_number").collect()
+    wanted = _expected(HEADER, [full])[0][1:]
+    assert [tuple(r[c] for c in SOURCE_COLUMNS) for r in rows[:3]] == [wanted] * 3
+    assert [r[header[0]] for r in rows] == [wanted[0]] * 3 + ["2018"] and rows[3][header[2]] is None
+
+
+def test_each_archive_version_is_a_load_of_its_own(spark):
+    """Archives made up for the test: good, corrected, dirty, empty, without a member and lacking columns."""
+    def made(*temps, header=HEADER):
+        rows = [[f"2018-01-{1 + i // 24:02d} {i % 24:02d}:00:00", "900", "", temp, "0.0", "0.0", "40", "Clouds", "few clouds", ""]
+                for i, temp in enumerate(temps)]
+        return _zip([("r.csv.gz", gzip.compress(_csv(header, rows)))])
+    good, corrected = ["280.0"] * 200 + ["-5"], ["281.5"] + ["280.0"] * 199
+    listing = _listing(spark, [
+        ("a.zip", made(*good)), ("a.zip", made(*good)), ("a.zip", made(*corrected)), ("b.zip", made("1", "x")),
+        ("c.zip", made("x")), ("d.zip", _zip([("r.csv", b"temp")])), ("e.zip", made("1", header=["x", *HEADER[1:]])),
+        ("f.zip", _zip([("r.csv.gz", b"not gzip")]))])
+    wh = Warehouse(spark, new_work_dir(spark, "archive-test"))
+    clock = datetime(2019, 1, 15, tzinfo=timezone.utc)
+    report = {(r["path"], r["modification_time"].minute): r for r in load_archives(wh, listing, clock).collect()}
+    assert {k: (r["message"] or "loaded").split(":")[0].split(" of ")[0] for k, r in report.items()} == {
+        ("a.zip", 0): "loaded", ("a.zip", 2): "loaded", ("b.zip", 3): GATE_FAILED_MESSAGE, ("c.zip", 4): EMPTY_WINDOW_MESSAGE,
+        ("d.zip", 5): "No .csv.gz member in archive d.zip", ("e.zip", 6): "Missing required columns",
+        ("f.zip", 7): "Cannot read member r.csv.gz"}
+    first, second = report["a.zip", 0]["batch_id"], report["a.zip", 2]["batch_id"]
+    stored = {r["batch_id"]: r["n"] for r in wh.raw().groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    assert stored == {first: 1, second: 200}  # the reading that the later version corrects stays
+    assert {r["batch_id"]: r["rejected_rows"] for r in wh.runs().collect()} == {first: 1, second: 0}
+    assert wh.checks().count() == 6
+    assert {r[0] for r in wh.quarantine().select("file_name").distinct().collect()} == {"a.zip", "b.zip"}
+    assert wh.marks().first()["last_batch_id"] == second
+    before = sqlcheck.normalized(sqlcheck.spark_rows(wh.raw().drop("batch_id", "ingested_at")))
+    load_archives(wh, listing, clock)
+    assert sqlcheck.normalized(sqlcheck.spark_rows(wh.raw().drop("batch_id", "ingested_at"))) == before
+    assert wh.runs().count() == 2
+
+
 def test_csv_files_bind_by_header(spark, scratch):
     os.makedirs(os.path.join(scratch, "site=1"))
     with open(os.path.join(scratch, "site=1", "a.csv"), "wb") as fh:
