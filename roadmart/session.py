@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -9,8 +10,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC clock, adaptive execution with skew-join
-#: splitting and runtime broadcast decisions, and dynamic partition overwrite so
-#: a merge rewrites only the partitions it touches.
+#: splitting and runtime broadcast decisions, dynamic partition overwrite so
+#: a control write replaces only its own partitions, and removal of checkpoints
+#: that no table refers to any longer.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -77,3 +80,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are no longer in use.
+
+    Spark does so once the driver has collected them as garbage, which a small heap of
+    plans may not bring about for half an hour.  Jobs of many rounds call this between
+    rounds, so that their disk use doesn't grow with their number.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
