@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql.types import StructField, StructType
 
 #: Text bytes handled at once in a Python worker; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _RADIX = 0x9E3779B97F4A7C15
 _RADIX_INVERSE = pow(_RADIX, -1, 1 << 64)

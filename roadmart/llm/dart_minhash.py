@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from roadmart.llm import arrow_text
 from roadmart.llm.components import components
-from roadmart.session import new_work_dir, shared_dir
+from roadmart.session import new_work_dir, release_shuffles, shared_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -156,6 +156,7 @@ def _links(buckets: DataFrame, contents: DataFrame) -> DataFrame | None:
         if heads == 1:
             buckets = _undecided(_by_rare_elements(buckets, contents))
         buckets = buckets.checkpoint()
+        release_shuffles(buckets.sparkSession)
     return links
 
 
