@@ -17,25 +17,32 @@ from roadmart.session import new_work_dir
 from roadmart.sources.tables import read_table
 
 
-def _as_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents' own columns, with n_chars as long as the text now is."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and, in one column, all others, so that their names never clash with an operator's."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[
+        c for c in docs.columns if c not in ("doc_id", "text")]).alias("others"))
+
+
+def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own columns again, with n_chars as long as the text now is."""
+    length = F.length("text").cast("long")
+    return found.select(*[c if c in ("doc_id", "text") else (length if c == "n_chars" else F.col("others")[c]).alias(c)
+                          for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score below the toxicity threshold; nulls and empty texts stay."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score(docs, toxicity.fit(docs, labels))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    packed = _packed(docs)
+    scored = toxicity.score(packed, toxicity.fit(packed, labels))
+    return _unpacked(scored.where(F.col("score") < toxicity.THRESHOLD), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove runs of lines that occur earlier; documents left without any text go."""
-    cleaned = line_runs.remove_repeated_lines(docs)
+    cleaned = line_runs.remove_repeated_lines(_packed(docs))
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
-    return _as_documents(cleaned.where(F.col("text").isNull() | ~emptied), docs.columns)
+    return _unpacked(cleaned.where(F.col("text").isNull() | ~emptied), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +53,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
-    cleaned = decontaminate.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), remove=True)
-    return _as_documents(cleaned, docs.columns)
+    cleaned = decontaminate.benchmark_hits(_packed(docs), read_table(spark, sf_dir, "benchmark"), remove=True)
+    return _unpacked(cleaned, docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,17 +102,17 @@ def _volume_partials(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def hourly_patterns(fact: DataFrame) -> DataFrame:
-    """By hour and weekend flag: count, exact mean and interpolated median
+def hourly_patterns(fact: DataFrame, *keys: str) -> DataFrame:
+    """By hour and weekend flag, within each value of ``keys`` if any: count, exact mean and interpolated median
     volume, and heavy-traffic share, rounded half away from zero to 1 decimal."""
-    agg = fact.groupBy("hour_of_day", "is_weekend").agg(
+    agg = fact.groupBy(*keys, "hour_of_day", "is_weekend").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("traffic_volume").alias("volume_sum"),
         F.count_if(F.col("traffic_state") == "heavy").alias("heavy_n"),
         F.percentile(F.col("traffic_volume"), 0.5).alias("median_volume"),
     )
     return agg.select(
-        "hour_of_day", "is_weekend",
+        *keys, "hour_of_day", "is_weekend",
         F.col("n").alias("observation_count"),
         ratio_half_away("volume_sum", "n", 1).alias("avg_traffic_volume"),
         # A median of whole numbers ends in .0 or .5, so the cast is exact.
@@ -219,7 +219,7 @@ def approx_hourly_median(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     inside a 1% budget), and the value returned is always one of the group's
     volumes.
     """
-    agg = fact.groupBy("hour_of_day", "is_weekend").agg(
+    agg = fact.groupBy(*keys, "hour_of_day", "is_weekend").agg(
         F.count(F.lit(1)).alias("observation_count"),
         F.percentile_approx("traffic_volume", 0.5, accuracy).alias("approx_median_volume"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions import ntz_literal
-from roadmart.operators import checks, merge, models, profiles, reports, validate
+from roadmart.operators import checks, merge, models, profiles, reports, sites, validate
 from roadmart.schemas import DEFAULT_LOOKBACK_HOURS, DEFAULT_PIPELINE, SOURCE_COLUMNS
 from roadmart.sources.landing import latest_landings
 from roadmart.sources.tables import read_table
@@ -347,6 +347,26 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         raw(spark, tables_dir))
 
 
+# ------------------------------------------------------------------- sites
+
+def _observation_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "observation_sites")
+
+
+def site_hourly_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly mart of each site; readings without a recorded site have a null one."""
+    sited = sites.with_site(fact(spark, tables_dir), _observation_sites(spark, tables_dir), "left")
+    return models.hourly_patterns(sited, "site_id")
+
+
+def site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.site_coverage(sites.with_site(raw(spark, tables_dir), _observation_sites(spark, tables_dir)))
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.congestion_episodes(sites.with_site(raw(spark, tables_dir), _observation_sites(spark, tables_dir)))
+
+
 # -------------------------------------------------------------------- jobs
 
 def fresh_warehouse(spark: SparkSession, tables_dir: str):

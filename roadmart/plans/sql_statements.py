@@ -317,6 +317,48 @@ ORDER BY observation_count DESC, weather_main, weather_description
 LIMIT 8
 """)
 
+SITE_HOURLY_PATTERNS = _with(_FACT, """
+SELECT site_id, hour_of_day, is_weekend, count(*) AS observation_count,
+  CAST(round(CAST(sum(traffic_volume) AS DECIMAL(38,8)) / count(*), 1) AS DECIMAL(18,1)) AS avg_traffic_volume,
+  CAST(median(traffic_volume) AS DECIMAL(18,1)) AS median_traffic_volume,
+  CAST(round(100 * CAST(count(*) FILTER (traffic_state = 'heavy') AS DECIMAL(38,8)) / count(*), 1) AS DECIMAL(18,1))
+    AS heavy_traffic_rate_percent
+FROM fct LEFT JOIN observation_sites USING (observation_id) GROUP BY ALL
+""")
+
+#: Every hour of every month is listed here, and gaps are runs of those without a reading.
+SITE_COVERAGE = """
+WITH seen AS (SELECT DISTINCT site_id, date_trunc('hour', observed_at) AS hour
+              FROM raw_observations JOIN observation_sites USING (observation_id)),
+span AS (SELECT site_id, date_trunc('month', min(hour)) AS first, date_trunc('month', max(hour)) AS last FROM seen GROUP BY 1),
+months AS (SELECT site_id, unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS month FROM span),
+hours AS (SELECT site_id, month, unnest(generate_series(month, month + INTERVAL 1 MONTH - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour
+          FROM months),
+missing AS (SELECT site_id, month, hour, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY site_id, month ORDER BY hour) AS run
+            FROM hours ANTI JOIN seen USING (site_id, hour)),
+gaps AS (SELECT site_id, month, run, count(*) AS length, min(hour) AS start FROM missing GROUP BY ALL),
+longest AS (SELECT site_id, month, length, start FROM gaps
+            QUALIFY row_number() OVER (PARTITION BY site_id, month ORDER BY length DESC, start) = 1),
+counted AS (SELECT site_id, month, count(*) AS expected, count(seen.hour) AS observed
+            FROM hours LEFT JOIN seen USING (site_id, hour) GROUP BY ALL)
+SELECT site_id, CAST(month AS DATE) AS month_start, expected AS expected_hours, observed AS observed_hours,
+  expected - observed AS missing_hours, coalesce(length, 0) AS longest_gap_hours, start AS longest_gap_start
+FROM counted LEFT JOIN longest USING (site_id, month)
+"""
+
+#: An episode starts at a heavy hour that follows no heavy one.
+CONGESTION_EPISODES = """
+WITH heavy AS (SELECT site_id, date_trunc('hour', observed_at) AS hour, count(*) AS n, max(traffic_volume) AS peak
+               FROM raw_observations JOIN observation_sites USING (observation_id)
+               GROUP BY ALL HAVING sum(traffic_volume) >= 4000 * count(*)),
+marked AS (SELECT *, CASE WHEN lag(hour) OVER (PARTITION BY site_id ORDER BY hour) = hour - INTERVAL 1 HOUR THEN 0 ELSE 1 END AS new
+           FROM heavy),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY site_id ORDER BY hour) AS episode FROM marked)
+SELECT site_id, min(hour) AS started_at, count(*) AS duration_hours, CAST(sum(n) AS BIGINT) AS observation_count,
+  max(peak) AS peak_volume
+FROM numbered GROUP BY site_id, episode
+"""
+
 MONTHLY_VOLUME = _with(_FACT, f"""
 SELECT d.year_number, d.month_number, count(*) AS observation_count,
   count(DISTINCT f.observation_date) AS days_observed,
@@ -829,6 +871,9 @@ BY_QUERY = {
     "dim_date": DIM_DATE,
     "dim_weather": DIM_WEATHER,
     "hourly_patterns": HOURLY_PATTERNS,
+    "site_hourly_patterns": SITE_HOURLY_PATTERNS,
+    "site_coverage": SITE_COVERAGE,
+    "congestion_episodes": CONGESTION_EPISODES,
     "hourly_report": HOURLY_REPORT,
     "weather_impact": WEATHER_IMPACT,
     "weather_report": WEATHER_REPORT,

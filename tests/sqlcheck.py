@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("road_readings", "raw_observations", "load_runs", "check_results", "load_marks",
+TABLES = ("road_readings", "raw_observations", "observation_sites", "load_runs", "check_results", "load_marks",
           "model_test_results", "archive_files")
 
 
