@@ -29,7 +29,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text_column: str =
     earlier one stays whole.
     """
     numbered = F.transform(F.split(text_column, "\n", -1), lambda c, i: F.struct(i.alias("line"), c.alias("content")))
-    lines = (documents.select(F.col(key).alias("id"), F.posexplode(F.filter(numbered, lambda x: F.trim(x["content"]) != "")))
+    lines = (documents.select(F.col(key).alias("id"), F.posexplode(F.filter(numbered, lambda x: x["content"].rlike(r"\S"))))
              .select("id", F.col("pos").alias("at"), "col.line", F.length("col.content").alias("chars"),
                      F.xxhash64("col.content").alias("name")))
     # Only neighbours that both occur again can be in one run.
@@ -58,18 +58,20 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text_column
     """Return the documents without repeated runs of lines, with n_lines and n_removed.
 
     A run is one line or more with ``least_chars`` characters in all.  Its first
-    occurrence stays.  Blank lines neither end a run nor count, and are kept.  Null texts stay
+    occurrence stays.  Blank lines, also those of tabs, neither end a run nor count, and are kept.  Null texts stay
     null with no lines; a text whose lines all go is left empty.  Input columns named
     n_lines or n_removed are replaced.
     """
     gone = (repeated_lines(documents, key, text_column, least_chars)
-            .groupBy("id").agg(F.collect_set("line").alias("_gone")).withColumnRenamed("id", "_id"))
-    lines = F.split(text_column, "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_gone", i))
+            .groupBy("id").agg(F.collect_set("line").alias("lines"))
+            .select(F.struct(F.col("id"), F.col("lines")).alias("gone")))
     names = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    return (documents.select(*names).join(gone, F.col(key) == F.col("_id"), "left")
-            .withColumn("n_lines", F.when(F.col(text_column).isNull(), 0).otherwise(F.size(lines)).cast("long"))
-            .withColumn("n_removed", F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long"))
-            .withColumn(text_column, F.when(F.col("_gone").isNull(), F.col(text_column))
-                        .otherwise(F.array_join(kept, "\n")))
-            .select(*names, "n_lines", "n_removed"))
+    # The documents' columns are kept in one, so that no name of theirs can clash.
+    row = F.struct(*names)
+    lines, gone_lines = F.split(F.col("row")[text_column], "\n", -1), F.col("gone.lines")
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(gone_lines, i)), "\n")
+    text = F.when(gone_lines.isNull(), F.col("row")[text_column]).otherwise(kept)
+    return (documents.select(row.alias("row")).join(gone, F.col("row")[key] == F.col("gone.id"), "left")
+            .select(*[(text if c == text_column else F.col("row")[c]).alias(c) for c in names],
+                    F.when(F.col("row")[text_column].isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+                    F.when(gone_lines.isNull(), 0).otherwise(F.size(gone_lines)).cast("long").alias("n_removed")))
