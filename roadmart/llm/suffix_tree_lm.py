@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, DoubleType, IntegerType, LongType, StructField, StructType)
 
@@ -25,6 +25,8 @@ from roadmart.llm import arrow_text
 from roadmart.session import new_work_dir
 
 DEPTH = 6
+#: Contexts up to this depth are few; deeper ones are worked out together in the task that has their nearest letters.
+SHALLOW = 2
 #: Occurrences that a context needs to become a state, however large the corpus is.
 LEAST_COUNT = 2
 #: Log-likelihood gain in nats that makes a context a state of its own.
@@ -35,6 +37,8 @@ PRIOR = 4.0
 BLOCK_BYTES = 16 << 20
 #: Letter sequences held in a task before they are passed on.
 HELD = 4 << 20
+#: Letter sequences whose deep contexts are worked out together, on average.
+GROUPED = 400_000
 
 END, SPACE = 0x0A, 0x20
 #: Spreads letter sequences over the parts.
@@ -86,6 +90,32 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a) for a in merged()], ["sequence", "n"])
 
 
+def _deepen(counts: pa.Table, chances: pa.Table) -> pa.Table:
+    """The chances of all sequences that share their nearest letters, from those of their shallow contexts."""
+    sequences, numbers = counts.column("sequence").to_numpy(), counts.column("n").to_numpy()
+    above, p = chances.column("sequence").to_numpy(), chances.column("p").to_numpy()
+    order = np.argsort(above)
+    above, p = above[order], p[order]
+    if len(sequences) == 0:
+        return pa.table({"sequence": sequences, "p": p[:0]})
+    for depth in range(SHALLOW + 1, DEPTH + 1):
+        keys, n = arrow_text.tally(sequences >> 8 * (DEPTH - depth + 1) << 8 | sequences & 0xFF, numbers)
+        shorter = p[np.searchsorted(above, keys >> 16 << 8 | keys & 0xFF)]
+        context = keys >> 8
+        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])[:len(keys)])
+        sizes = np.diff(np.append(first, len(keys)))
+
+        def over(values: np.ndarray, first=first, sizes=sizes) -> np.ndarray:
+            return np.repeat(np.add.reduceat(values, first), sizes)
+
+        total, prior, known = over(n), PRIOR * over((n > 0).astype(int)), n > 0
+        gains = np.zeros(len(n))
+        gains[known] = n[known] * np.log(n[known] / total[known] / shorter[known])
+        state = (total >= LEAST_COUNT) & (over(gains) >= LEAST_GAIN) & (context & 0xFF != 0)
+        above, p = keys, np.where(state, (n + prior * shorter) / np.maximum(total + prior, 1), shorter)
+    return pa.table({"sequence": above, "p": p})
+
+
 def fit(documents: DataFrame) -> DataFrame:
     """The probability p of the last letter of every sequence in ``documents`` (text, training).
 
@@ -96,10 +126,14 @@ def fit(documents: DataFrame) -> DataFrame:
     counted.groupBy("sequence").agg(F.sum("n").alias("n")).write.parquet(work)
     counts = documents.sparkSession.read.parquet(work)
     letter, known = F.col("sequence").bitwiseAND(0xFF), F.col("n") > 0
+    # The nearest letters of each sequence and its last one; the letters between are zero.
+    near = 8 * (DEPTH - SHALLOW + 1)
+    few = counts.groupBy(F.shiftleft(F.shiftright("sequence", near), near).bitwiseOR(letter).alias("sequence")).agg(
+        F.sum("n").alias("n")).checkpoint()
     chances = None
-    for depth in range(DEPTH + 1):
+    for depth in range(SHALLOW + 1):
         context = F.shiftright("sequence", 8 * (DEPTH - depth + 1))
-        level = (counts.groupBy(F.shiftleft(context, 8).bitwiseOR(letter).alias("sequence")).agg(F.sum("n").alias("n"))
+        level = (few.groupBy(F.shiftleft(context, 8).bitwiseOR(letter).alias("sequence")).agg(F.sum("n").alias("n"))
                  .withColumn("context", F.shiftright("sequence", 8)))
         if chances is None:
             level = level.withColumn("shorter", F.lit(1 / 256))
@@ -118,7 +152,12 @@ def fit(documents: DataFrame) -> DataFrame:
                      & (F.col("context").bitwiseAND(0xFF) != 0))
         smooth = (F.col("n") + F.col("prior") * F.col("shorter")) / (F.col("total") + F.col("prior"))
         chances = level.select("sequence", F.when(state, smooth).otherwise(F.col("shorter")).alias("p"))
-    return chances
+    groups = 1 + counts.count() // GROUPED
+
+    def dealt(nearest: Column) -> Column:
+        return F.pmod(F.xxhash64(nearest), F.lit(groups)).alias("group")
+    return (counts.groupBy(dealt(F.shiftright("sequence", near))).cogroup(chances.groupBy(dealt(F.shiftright("sequence", 8))))
+            .applyInArrow(_deepen, "sequence long, p double"))
 
 
 WORDS = StructType([StructField("part", IntegerType()), StructField("block", LongType()),
