@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.functions import ntz_literal
-from roadmart.operators import checks, merge, models, profiles, reports, sites, validate
+from roadmart.operators import checks, merge, models, profiles, reports, site_forecast, sites, validate
 from roadmart.schemas import DEFAULT_LOOKBACK_HOURS, DEFAULT_PIPELINE, SOURCE_COLUMNS
 from roadmart.sources.landing import latest_landings
 from roadmart.sources.tables import read_table
@@ -35,6 +35,8 @@ REPLAY_INGESTED_AT = REPLAY_STARTED_AT
 SEPTEMBER_2018 = (datetime(2018, 9, 1), datetime(2018, 9, 30, 23))
 MARCH_2016 = (datetime(2016, 3, 1), datetime(2016, 3, 31, 23))
 FAR_FUTURE_START = datetime(2030, 1, 1)
+#: The first hour of the week that the site forecast covers.
+FORECAST_START = datetime(2018, 7, 1)
 
 
 # ----------------------------------------------------------------- inputs
@@ -367,6 +369,38 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.congestion_episodes(sites.with_site(raw(spark, tables_dir), _observation_sites(spark, tables_dir)))
 
 
+def _sited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings with a recorded site."""
+    return sites.with_site(staged(spark, tables_dir), _observation_sites(spark, tables_dir))
+
+
+def weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.weather_effect(_sited(spark, tables_dir))
+
+
+def volume_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.volume_growth(_sited(spark, tables_dir))
+
+
+def unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.unusual_readings(_sited(spark, tables_dir))
+
+
+def site_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly volumes to expect at every site in the week after the last load."""
+    return site_forecast.forecast(_sited(spark, tables_dir), FORECAST_START)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past months as they would have been forecast; each month's errors are written beside them."""
+    from roadmart.session import new_work_dir
+    out = new_work_dir(spark, "backtest")
+    site_forecast.backtest(_sited(spark, tables_dir)).write.parquet(f"{out}/readings")
+    tested = spark.read.parquet(f"{out}/readings")
+    site_forecast.monthly_errors(tested).write.parquet(f"{out}/monthly_errors")
+    return tested
+
+
 # -------------------------------------------------------------------- jobs
 
 def fresh_warehouse(spark: SparkSession, tables_dir: str):
@@ -428,6 +462,28 @@ def ingest_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.raw()
 
 
+def ingest_with_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site table after an incremental load that records sites."""
+    from roadmart.plans.site_jobs import load_with_sites
+    wh = fresh_warehouse(spark, tables_dir)
+    wh.record_sites(_observation_sites(spark, tables_dir))
+    try:
+        load_with_sites(wh, load_source(spark, tables_dir), replay_params())
+    except validate.LoadRefused as refused:
+        log.warning("%s The site table stays as it was.", refused)
+    return wh.sites()
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str, pipeline: str = DEFAULT_PIPELINE) -> DataFrame:
+    """The fact after the pipeline's last batch was taken back."""
+    from roadmart.plans import build, site_jobs
+    wh = fresh_warehouse(spark, tables_dir)
+    wh.record_sites(_observation_sites(spark, tables_dir))
+    build.write_fact(wh, fact(spark, tables_dir))
+    last = wh.marks().where(F.col("pipeline_name") == pipeline).select("last_batch_id").first()
+    return site_jobs.withdraw_batch(wh, last and last["last_batch_id"]).fact
+
+
 def upsert_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incremental window's accepted rows merged into the raw table."""
     from roadmart.plans.ingest import raw_rows

@@ -65,6 +65,7 @@ class LoadParams:
     full_refresh: bool = False
     lookback_hours: int = DEFAULT_LOOKBACK_HOURS
     include_file_in_id: bool = True
+    record_sites: bool = False
 
 
 @dataclass
@@ -81,8 +82,8 @@ class LoadResult:
     checks: list
 
 
-#: The steps of a load, in the order they write.
-STEPS = ("quarantine", "raw", "checks", "ledger", "mark")
+#: The steps of a load, in the order they write.  Sites are only written where the parameters say so.
+STEPS = ("quarantine", "raw", "sites", "checks", "ledger", "mark")
 
 
 def stored_mark(wh: Warehouse, pipeline: str):
@@ -159,6 +160,11 @@ def run_load(wh: Warehouse, source: DataFrame, params: LoadParams,
         if stop_after == "raw":
             return _partial(params, mark, start, end, summary)
 
+        if params.record_sites:
+            wh.record_sites(validate.clean_from_tagged(tagged, "site_id").select("observation_id", "site_id"))
+        if stop_after == "sites":
+            return _partial(params, mark, start, end, summary)
+
         wh.upsert_checks(gate_df)
         if stop_after == "checks":
             return _partial(params, mark, start, end, summary)

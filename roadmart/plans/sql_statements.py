@@ -326,6 +326,41 @@ SELECT site_id, hour_of_day, is_weekend, count(*) AS observation_count,
 FROM fct LEFT JOIN observation_sites USING (observation_id) GROUP BY ALL
 """)
 
+_SITED = _STAGING + """,
+sited AS (SELECT * FROM stg JOIN observation_sites USING (observation_id))"""
+
+WEATHER_EFFECT = _with(_SITED, """
+SELECT weather_main, count(*) AS observation_count, count(usual) AS matched_count,
+  CAST(sum(traffic_volume) FILTER (usual IS NOT NULL) AS DOUBLE) / nullif(sum(usual), 0) AS volume_ratio
+FROM sited LEFT JOIN (SELECT site_id, hour_of_day, is_weekend, avg(traffic_volume) AS usual FROM sited
+                      WHERE weather_main = 'clear' GROUP BY ALL) USING (site_id, hour_of_day, is_weekend)
+WHERE weather_main <> 'clear' GROUP BY weather_main
+""")
+
+VOLUME_GROWTH = _with(_SITED + """,
+monthly AS (SELECT site_id, hour_of_day, is_weekend, CAST(date_trunc('month', observed_at) AS DATE) AS month,
+              avg(traffic_volume) AS volume FROM sited GROUP BY ALL)""", """
+SELECT a.month AS month_start, count(b.volume) AS matched_groups,
+  sum(a.volume) FILTER (b.volume IS NOT NULL) / nullif(sum(b.volume), 0) AS volume_ratio
+FROM monthly a LEFT JOIN monthly b ON (a.site_id, a.hour_of_day, a.is_weekend) = (b.site_id, b.hour_of_day, b.is_weekend)
+  AND a.month = b.month + INTERVAL 1 YEAR
+GROUP BY a.month
+""")
+
+UNUSUAL_READINGS = _with(_SITED + """,
+middle AS (SELECT *, median(traffic_volume) OVER same AS usual_volume, count(*) OVER same AS readings
+           FROM sited WINDOW same AS (PARTITION BY site_id, hour_of_day, is_weekend)),
+spread AS (SELECT *, median(abs(traffic_volume - usual_volume)) OVER (PARTITION BY site_id, hour_of_day, is_weekend) AS usual_spread
+           FROM middle)""", """
+SELECT observation_id, site_id, observed_at, traffic_volume, usual_volume, usual_spread FROM spread
+WHERE readings >= 10 AND abs(traffic_volume - usual_volume) > 5 * usual_spread
+""")
+
+WITHDRAW_BATCH = _with(_FACT, """
+SELECT * FROM fct WHERE batch_id IS DISTINCT FROM
+  (SELECT last_batch_id FROM load_marks WHERE pipeline_name = 'road_ingest_main')
+""")
+
 #: Every hour of every month is listed here, and gaps are runs of those without a reading.
 SITE_COVERAGE = """
 WITH seen AS (SELECT DISTINCT site_id, date_trunc('hour', observed_at) AS hour
@@ -874,6 +909,10 @@ BY_QUERY = {
     "site_hourly_patterns": SITE_HOURLY_PATTERNS,
     "site_coverage": SITE_COVERAGE,
     "congestion_episodes": CONGESTION_EPISODES,
+    "weather_effect": WEATHER_EFFECT,
+    "volume_growth": VOLUME_GROWTH,
+    "unusual_readings": UNUSUAL_READINGS,
+    "withdraw_batch": WITHDRAW_BATCH,
     "hourly_report": HOURLY_REPORT,
     "weather_impact": WEATHER_IMPACT,
     "weather_report": WEATHER_REPORT,

@@ -15,6 +15,8 @@ Layout and why:
 * ``load_runs`` and ``check_results`` are partitioned by ``batch_id`` and
   ``load_marks`` by ``pipeline_name``: writing one batch or one pipeline
   replaces exactly that partition, so every control write is safe to repeat.
+* The site of each reading is a table that loads add to: each writes only what is new, with the
+  load's number, and the latest entry of a reading counts.
 * ``quarantine`` is partitioned by ``batch_id``; reloading a batch replaces
   its own folder and leaves the others alone.
 """
@@ -70,6 +72,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.raw_versions = Versions(spark, self.path("raw", "versions"))
         self.model_versions = Versions(spark, self.path("models", "versions"))
+        self.site_versions = Versions(spark, self.path("sites", "versions"))
 
     # ------------------------------------------------------------ paths
 
@@ -107,6 +110,14 @@ class Warehouse:
         """Raw rows of the given event months only."""
         return self.read_months(self.raw_versions.latest()[1], RAW, months)
 
+    def sites(self) -> DataFrame:
+        """The sensor site recorded for each reading."""
+        paths = [self.path(folder) for folder in self.site_versions.latest()[1].get("folders", [])]
+        if not paths:
+            return self.spark.createDataFrame([], "observation_id string, site_id bigint")
+        entries = self.spark.read.parquet(*paths)
+        return entries.groupBy("observation_id").agg(F.max_by("site_id", "entry").alias("site_id"))
+
     def runs(self) -> DataFrame:
         return self._read("load_runs", RUNS).select(*RUNS.fieldNames())
 
@@ -164,6 +175,22 @@ class Warehouse:
         others = {month: folder for month, folder in folders.items() if month not in months}
         self.raw_versions.publish(version, others | self.write_months(merged, "raw"))
 
+    def _publish_sites(self, rows: DataFrame, others: list[str], version: int) -> None:
+        folder = f"sites/data/{uuid.uuid4().hex}"
+        rows.select("observation_id", "site_id", F.lit(version + 1).alias("entry")).write.parquet(self.path(folder))
+        self.site_versions.publish(version, {"folders": [*others, folder]})
+
+    def record_sites(self, rows: DataFrame) -> None:
+        """Add or change the sites of these readings (unique observation_id, site_id); others keep theirs."""
+        version, state = self.site_versions.latest()
+        fresh = rows.join(self.sites(), ["observation_id", "site_id"], "left_anti") if version else rows
+        self._publish_sites(fresh, state.get("folders", []), version)
+
+    def forget_sites(self, ids: DataFrame) -> None:
+        """Remove the entries of these readings (observation_id), and write the rest as one folder."""
+        version, _ = self.site_versions.latest()
+        self._publish_sites(self.sites().join(ids, "observation_id", "left_anti"), [], version)
+
     def changed_months(self, folders: dict[str, str], since: int | None) -> dict[str, str]:
         """Those of the raw table's month ``folders`` written after version ``since``; None stands for all."""
         before = self.raw_versions.read(since) if since else {}
