@@ -88,6 +88,16 @@ def _cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["anchor", "id", "start", "bytes"])
 
 
+def _same_as_next(text: bytes, order: np.ndarray, step: int = 1 << 16) -> np.ndarray:
+    """Whether the string at each place is, byte for byte, the one at the next place in suffix order."""
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), LENGTH)
+    same = np.zeros(max(len(order) - 1, 0), bool)
+    for at in range(0, len(same), step):
+        rows = strings[order[at:at + step + 1]]
+        same[at:at + step] = (rows[1:] == rows[:-1]).all(axis=1)
+    return same
+
+
 def _match_task(table: pa.Table) -> pa.Table:
     """Spans of strings that another of the group's surroundings holds earlier."""
     table = table.sort_by([("id", "ascending"), ("start", "ascending")])
@@ -100,8 +110,7 @@ def _match_task(table: pa.Table) -> pa.Table:
     owner[places] = np.repeat(np.arange(len(raw)), sizes - LENGTH + 1)
     order = np.array(suffix_array(text), np.int64)
     order = order[owner[order] >= 0]
-    hashes = arrow_text.span_hashes(np.frombuffer(text, np.uint8), order, order + LENGTH)
-    group = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]]))
+    group = np.cumsum(np.concatenate([[0], ~_same_as_next(text, order)]))
     start = begin[owner[order]] + order - first[owner[order]]
     document = np.unique(np.array(table.column("id").to_pylist()), return_inverse=True)[1][owner[order]]
     rank = np.lexsort((start, document, group))

@@ -135,9 +135,10 @@ def test_repeated_strings_go(documents, texts):
             if raw[at:at + 100] in seen:
                 hit[at:at + 100] = b"\1" * 100
             seen.add(raw[at:at + 100])
-        want[i] = (sum(hit), hashlib.sha256(bytes(c for c, h in zip(raw, hit, strict=True) if not h)).hexdigest())
-    found = {r.doc_id: (r.n_removed, r.sha256) for r in substring_dedup.remove_repeats(documents).collect()}
-    assert found == want and sum(n for n, _ in want.values()) > 500
+        want[i] = (sum(hit), sum(b > a for a, b in zip(b"\0" + hit, hit)),
+                   hashlib.sha256(bytes(c for c, h in zip(raw, hit, strict=True) if not h)).hexdigest())
+    found = {r.doc_id: (r.n_removed, len(r.spans), r.sha256) for r in substring_dedup.remove_repeats(documents).collect()}
+    assert found == want and sum(n for n, _, _ in want.values()) > 500
 
 
 def test_suffix_array_of_grouped_suffixes():
