@@ -2,7 +2,7 @@
 
 Every string of LENGTH bytes holds one anchor: the SEED bytes of the lowest hash in it.
 Equal strings have equal anchors at equal places, so copies meet by anchor.  An anchor's
-surroundings hold all such strings around it.  Where surroundings are equal, all but the
+surroundings hold the strings that it is the anchor of, and no others.  Where surroundings are equal, all but the
 first are copies throughout.  Other surroundings can only share a string if they agree in
 half of what it has besides the anchor, on the left or on the right.  Those that do are
 laid side by side, and their suffix array brings equal strings together.
@@ -26,8 +26,6 @@ from roadmart.session import new_work_dir
 
 LENGTH = 100
 SEED = 32
-#: Surroundings on either side of an anchor's start.
-BEFORE = LENGTH - SEED
 #: Any string around an anchor has this many bytes on one side of it at least.
 HALF = (LENGTH - SEED) // 2
 #: Groups of anchors whose suffixes are sorted together, for each shuffle partition.
@@ -36,12 +34,15 @@ GROUPS = 8
 _PLACE = np.uint64((1 << 34) - 1)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(place, hash) of the anchors of all strings of LENGTH bytes that lie within a text."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(place, hash, start, end) of the anchors of all strings of LENGTH bytes that lie within a text.
+
+    From start to end reach the strings that have this anchor; they start side by side."""
     sizes = np.diff(offsets)
     windows = arrow_text.spread(np.maximum(sizes - LENGTH + 1, 0), offsets[:-1])
     if len(windows) == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        none = np.zeros(0, np.int64)
+        return none, np.zeros(0, np.uint64), none, none
     at = np.arange(len(data) - SEED + 1)
     hashes = arrow_text.span_hashes(data, at, at + SEED)
     low, reach, width = hashes & ~_PLACE | at.astype(np.uint64), 1, LENGTH - SEED + 1
@@ -49,17 +50,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     low = np.minimum(low[:len(low) - (width - reach)], low[width - reach:])
-    chosen = np.zeros(len(data), bool)
-    chosen[(low[windows] & _PLACE).astype(np.int64)] = True
-    place = np.flatnonzero(chosen)
-    return place, hashes[place]
+    chosen = (low[windows] & _PLACE).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+    last = np.append(first[1:], len(chosen)) - 1
+    place = chosen[first]
+    return place, hashes[place], windows[first], windows[last] + LENGTH
 
 
 def _anchor_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in arrow_text.slices(batches, "text"):
-        place, hashes = anchors(data, offsets)
+        place, hashes, start, end = anchors(data, offsets)
         text = np.searchsorted(offsets, place, "right") - 1
-        start, end = np.maximum(offsets[text], place - BEFORE), np.minimum(offsets[text + 1], place + LENGTH)
         around = arrow_text.mix(arrow_text.span_hashes(data, start, end) + (place - start).astype(np.uint64))
         base = offsets[text]
         sides = {}
