@@ -5,7 +5,9 @@ Equal strings have equal anchors at equal places, so copies meet by anchor.  An
 surroundings hold the strings that it is the anchor of, and no others.  Where surroundings are equal, all but the
 first are copies throughout.  Other surroundings can only share a string if they agree in
 half of what it has besides the anchor, on the left or on the right.  Those that do are
-laid side by side, and their suffix array brings equal strings together.
+cut to the bytes that they have in common with any other around their anchor.  All but the
+first of equal parts are copies again; the rest are laid side by side, and their suffix array
+brings equal strings together.
 """
 
 from __future__ import annotations
@@ -76,17 +78,44 @@ def _anchor_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out = {"anchor": [], "id": [], "start": [], "bytes": []}
+        out = {"anchor": [], "id": [], "start": [], "at": [], "bytes": []}
         for id_, text, places in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "places")), strict=True):
             raw = text.encode()
             for p in places:
                 out["anchor"].append(p["anchor"])
                 out["id"].append(id_)
                 out["start"].append(p["start"])
+                out["at"].append(p["at"])
                 out["bytes"].append(raw[p["start"]:p["end"]])
         yield pa.RecordBatch.from_arrays([pa.array(out["anchor"], pa.int64()), pa.array(out["id"], batch.schema.field("id").type),
-                                          pa.array(out["start"], pa.int32()), pa.array(out["bytes"], pa.binary())],
-                                         ["anchor", "id", "start", "bytes"])
+                                          pa.array(out["start"], pa.int32()), pa.array(out["at"], pa.int32()),
+                                          pa.array(out["bytes"], pa.binary())],
+                                         ["anchor", "id", "start", "at", "bytes"])
+
+
+def _in_common(anchor: np.ndarray, sides: list[bytes]) -> np.ndarray:
+    """How many first bytes each side has in common with any other side of the same anchor."""
+    width = LENGTH - SEED
+    rows = np.empty((len(sides), 8 + width), np.uint8)
+    rows[:, :8] = anchor.astype(">i8").view(np.uint8).reshape(-1, 8)
+    rows[:, 8:] = np.frombuffer(b"".join(s.ljust(width, b"\xff") for s in sides), np.uint8).reshape(-1, width)
+    order = np.argsort(rows.view(f"S{8 + width}").ravel())
+    # The most alike stand side by side in order; the last column ends every comparison.
+    differ = np.ones((len(sides) + 1, 9 + width), bool)
+    differ[1:-1, :-1] = rows[order[1:]] != rows[order[:-1]]
+    alike = np.argmax(differ, axis=1)
+    out = np.empty(len(sides), np.int64)
+    out[order] = np.maximum(alike[1:], alike[:-1]) - 8
+    return np.clip(out, 0, [len(s) for s in sides])
+
+
+def shared_parts(anchor: np.ndarray, place: np.ndarray, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end, in each of the surroundings, of what can be in others of its anchor, which is at ``place``.
+
+    Where that is shorter than LENGTH, no string is shared."""
+    left = _in_common(anchor, [b[:p][::-1] for b, p in zip(raw, place.tolist(), strict=True)])
+    right = _in_common(anchor, [b[p + SEED:] for b, p in zip(raw, place.tolist(), strict=True)])
+    return place - left, place + SEED + right
 
 
 def _same_as_next(text: bytes, order: np.ndarray, step: int = 1 << 16) -> np.ndarray:
@@ -103,6 +132,20 @@ def _match_task(table: pa.Table) -> pa.Table:
     """Spans of strings that another of the group's surroundings holds earlier."""
     table = table.sort_by([("id", "ascending"), ("start", "ascending")])
     raw, begin = table.column("bytes").to_pylist(), table.column("start").to_numpy()
+    anchor, place = table.column("anchor").to_numpy(), table.column("at").to_numpy() - begin
+    cut, end = shared_parts(anchor, place, raw)
+    held = np.flatnonzero(end - cut >= LENGTH)
+    raw = [raw[i][cut[i]:end[i]] for i in held]
+    # Parts that are equal now are copies throughout, like equal surroundings.
+    seen: dict[tuple, int] = {}
+    keys = zip(anchor[held].tolist(), (place - cut)[held].tolist(), raw, strict=True)
+    copy = np.array([seen.setdefault(key, i) != i for i, key in enumerate(keys)], bool)
+    spans = pa.table({"id": table.column("id"), "start": pa.array((begin + cut).astype(np.int32)),
+                      "end": pa.array((begin + end).astype(np.int32))}).take(pa.array(held))
+    copies, table = spans.filter(pa.array(copy)), spans.filter(pa.array(~copy))
+    raw, begin = [raw[i] for i in np.flatnonzero(~copy)], table.column("start").to_numpy()
+    if not raw:
+        return copies
     sizes = np.array([len(b) for b in raw])
     text = b"\xff".join(raw)  # a byte that UTF-8 never uses
     first = np.cumsum(sizes + 1) - sizes - 1
@@ -119,9 +162,10 @@ def _match_task(table: pa.Table) -> pa.Table:
     top = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     top = np.repeat(top, np.diff(np.append(top, len(group))))
     later = np.flatnonzero((document != document[top]) | (start != start[top]))
-    return pa.table({"id": table.column("id").take(pa.array(owner[order[later]])),
-                     "start": pa.array(start[later].astype(np.int32)),
-                     "end": pa.array((start[later] + LENGTH).astype(np.int32))})
+    found = pa.table({"id": table.column("id").take(pa.array(owner[order[later]])),
+                      "start": pa.array(start[later].astype(np.int32)),
+                      "end": pa.array((start[later] + LENGTH).astype(np.int32))})
+    return pa.concat_tables([copies, found])
 
 
 def merge(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -180,12 +224,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text_column: str =
     same, place = Window.partitionBy("anchor", "around"), F.struct("id", "at")
     held = (held.repartition("anchor").withColumn("copy", place > F.min(place).over(same))
             .withColumn("mixed", _shared("left") | _shared("right")))
-    held.where("copy OR mixed").select("anchor", "id", "start", "end", "copy").write.parquet(f"{work}/anchors")
+    held.where("copy OR mixed").select("anchor", "id", "at", "start", "end", "copy").write.parquet(f"{work}/anchors")
     held = spark.read.parquet(f"{work}/anchors")
-    places = held.where("NOT copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("places"))
+    places = held.where("NOT copy").groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "start", "end")).alias("places"))
     around = texts.join(places, "id").mapInArrow(_cut_task, StructType([
         StructField("anchor", LongType()), StructField("id", kind), StructField("start", IntegerType()),
-        StructField("bytes", BinaryType())]))
+        StructField("at", IntegerType()), StructField("bytes", BinaryType())]))
     groups = GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     matched = (around.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)))
                .applyInArrow(_match_task, StructType([StructField("id", kind), *span])))
