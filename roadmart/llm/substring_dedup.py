@@ -137,11 +137,12 @@ def _match_task(table: pa.Table) -> pa.Table:
     held = np.flatnonzero(end - cut >= LENGTH)
     raw = [raw[i][cut[i]:end[i]] for i in held]
     # Parts that are equal now are copies throughout, like equal surroundings.
-    seen: dict[tuple, int] = {}
-    keys = zip(anchor[held].tolist(), (place - cut)[held].tolist(), raw, strict=True)
-    copy = np.array([seen.setdefault(key, i) != i for i, key in enumerate(keys)], bool)
     spans = pa.table({"id": table.column("id"), "start": pa.array((begin + cut).astype(np.int32)),
                       "end": pa.array((begin + end).astype(np.int32))}).take(pa.array(held))
+    keys = zip(anchor[held].tolist(), (place - cut)[held].tolist(), raw, strict=True)
+    begins = zip(spans.column("id").to_pylist(), spans.column("start").to_pylist(), strict=True)
+    seen: dict[tuple, tuple] = {}
+    copy = np.array([seen.setdefault(key, at) != at for key, at in zip(keys, begins, strict=True)], bool)
     copies, table = spans.filter(pa.array(copy)), spans.filter(pa.array(~copy))
     raw, begin = [raw[i] for i in np.flatnonzero(~copy)], table.column("start").to_numpy()
     if not raw:
