@@ -13,7 +13,7 @@ Blocks of texts ask its parts for the sequences that they hold, so no task needs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -180,13 +180,28 @@ def _parted(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
 
 
+def distinct(found: Iterable[np.ndarray], kind: type) -> np.ndarray:
+    """The distinct values of all arrays in order, merged as they come, so that repeats don't pile up."""
+    merged, held, size = np.zeros(0, kind), [], 0
+    for values in found:
+        held.append(values)
+        size += len(values)
+        if size > len(merged):
+            merged, held, size = arrow_text.tally(np.concatenate([merged, *held]))[0], [], 0
+    return arrow_text.tally(np.concatenate([merged, *held]))[0] if held else merged
+
+
 def _block_words(table: pa.Table) -> np.ndarray:
-    return arrow_text.tally(np.concatenate([np.zeros(0, np.uint64), *(t[-1] for t in _tokens(table))]))[0]
+    return distinct((t[-1] for t in _tokens(table)), np.uint64)
 
 
 def _block_sequences(table: pa.Table) -> np.ndarray:
-    found = [arrow_text.tally(_sequences(spell(*t[1:5])[0]))[0] for t in _tokens(table, hashed=False)]
-    return arrow_text.tally(np.concatenate([np.zeros(0, np.int64), *found]))[0]
+    return distinct((arrow_text.tally(_sequences(spell(*t[1:5])[0]))[0] for t in _tokens(table, hashed=False)), np.int64)
+
+
+def _buffers(table: pa.Table, column: str) -> Iterator[pa.Buffer]:
+    """The binary values of a column where they lie, not copied."""
+    return (value.as_buffer() for value in table.column(column))
 
 
 def _packed(sequences: np.ndarray) -> bytes:
@@ -194,7 +209,7 @@ def _packed(sequences: np.ndarray) -> bytes:
     return sequences.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
+def _unpacked(data: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
 
 
@@ -227,9 +242,9 @@ def _totals_task(table: pa.Table, chances: pa.Table) -> pa.Table:
     learnt = chances.column("sequence").to_numpy()
     order = np.argsort(learnt)
     learnt, scores = learnt[order], np.log10(chances.column("p").to_numpy()[order]).astype(np.float32)
-    scored = [scores[np.searchsorted(learnt, _unpacked(b))].tobytes() for b in table.column("sequences").to_pylist()]
-    words = [np.frombuffer(b, np.uint64) for b in table.column("words").to_pylist()]
-    counts = [np.frombuffer(b, np.int32) for b in table.column("counts").to_pylist()]
+    scored = [scores[np.searchsorted(learnt, _unpacked(b))].tobytes() for b in _buffers(table, "sequences")]
+    words = [np.frombuffer(b, np.uint64) for b in _buffers(table, "words")]
+    counts = [np.frombuffer(b, np.int32) for b in _buffers(table, "counts")]
     known, sums = arrow_text.tally(np.concatenate(words), np.concatenate(counts).astype(np.int64))
     answers = [sums[np.searchsorted(known, w)].tobytes() for w in words]
     once = np.zeros(len(words), np.int64)
@@ -261,11 +276,11 @@ def _score_task(parts: int, tokens: int, distinct: int, ends: int):
     def run(table: pa.Table, totals: pa.Table) -> pa.Table:
         words = _block_words(table)
         counts, part = np.zeros(len(words), np.int64), _parted(words, parts)
-        for p, answer in zip(totals.column("part").to_pylist(), totals.column("totals").to_pylist(), strict=True):
+        for p, answer in zip(totals.column("part").to_pylist(), _buffers(totals, "totals"), strict=True):
             counts[part == p] = np.frombuffer(answer, np.int64)
         sequences = _block_sequences(table)
         scores, asked = np.zeros(len(sequences), np.float32), sequences % PRIME % parts
-        for p, answer in zip(totals.column("part").to_pylist(), totals.column("scores").to_pylist(), strict=True):
+        for p, answer in zip(totals.column("part").to_pylist(), _buffers(totals, "scores"), strict=True):
             scores[asked == p] = np.frombuffer(answer, np.float32)
         out = []
         for batch, low, starts, finish, first, hashes in _tokens(table):

@@ -4,6 +4,7 @@ import functools
 import hashlib
 import os
 import random
+import weakref
 from collections import Counter, defaultdict
 from contextlib import nullcontext
 from types import SimpleNamespace
@@ -141,6 +142,18 @@ def test_repeated_strings_go(documents, texts):
     assert found == want and sum(n for n, _, _ in want.values()) > 500
 
 
+def test_a_row_given_twice_does_not_repeat_itself(spark):
+    shared, ends = made_up(3, 60), [made_up(i, 40) for i in (4, 5)]
+    rows = [(1, shared + " " + ends[0]), (1, shared + " " + ends[0]), (2, "so " + shared + " " + ends[1])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_removed) for r in substring_dedup.remove_repeats(table).collect())
+    assert found == [(1, 0), (1, 0), (2, len((shared + " ").encode()) + common(*ends))]
+
+
+def common(a: str, b: str) -> int:
+    return len(os.path.commonprefix([a.encode(), b.encode()]))
+
+
 def test_suffix_array_of_grouped_suffixes():
     rng = random.Random(5)
     for _ in range(800):
@@ -172,6 +185,20 @@ def plain_counts(spelt: tuple[str, ...]) -> dict[str, Counter]:
     return counts
 
 
+def test_distinct_values_are_merged_as_they_come():
+    held = []
+
+    def arrays():
+        for i in range(64):
+            values = np.arange(i % 2, 1000, 2)
+            held.append(weakref.ref(values))
+            yield values
+            del values
+            assert sum(r() is not None for r in held) <= 4
+
+    assert list(suffix_tree_lm.distinct(arrays(), np.int64)) == list(range(1000))
+
+
 def plain_suffix_tree(tokens, training, which):
     """Log10 probabilities of a text's letters, from counts of all contexts in dictionaries."""
     spelt = {i: ("\0" * 6 + "".join(w + " " for w in t[:-1]).replace("\x00", "A").encode().decode("latin-1") + "\n") for i, t in tokens.items()}
