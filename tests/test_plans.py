@@ -52,3 +52,9 @@ def test_landed_rows_are_not_shuffled_to_drop_copies(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert counts == {"a": (40_000, 40_000), "b": (10, 10)}
+
+
+def test_landed_rows_do_not_take_bitmaps_apart(spark, small):
+    plan = _plan(latest_landings(spark.read.parquet(f"{small}/road_readings.parquet")))
+    lookups = [line for line in plan.splitlines() if "Filter" in line and "getbit(_copies" in line]
+    assert lookups and not any("hex(" in line for line in lookups)
