@@ -37,6 +37,8 @@ PRIOR = 4.0
 BLOCK_BYTES = 16 << 20
 #: Letter sequences held in a task before they are passed on.
 HELD = 4 << 20
+#: Letter sequences that are added up and passed on at once, about.
+AT_ONCE = 1 << 17
 #: Letter sequences whose deep contexts are worked out together, on average.
 GROUPED = 400_000
 
@@ -67,9 +69,19 @@ def _sequences(letters: np.ndarray) -> np.ndarray:
     return (wide & np.uint64(0x00FFFFFFFFFFFF00) | wide >> np.uint64(56)).astype(np.int64)
 
 
+def merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sum of tallies (keys in order, counts), a range of keys at a time, so that little of them is copied at once."""
+    longest = max((keys for keys, _ in tallies), key=len)
+    bounds = longest[AT_ONCE // len(tallies) + 1::AT_ONCE // len(tallies) + 1]
+    cuts = [[0, *np.searchsorted(keys, bounds), len(keys)] for keys, _ in tallies]
+    for i in range(len(bounds) + 1):
+        yield arrow_text.tally(*(np.concatenate([t[which][c[i]:c[i + 1]] for t, c in zip(tallies, cuts)]) for which in (0, 1)))
+
+
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        return arrow_text.tally(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
+    def sent() -> Iterator[pa.RecordBatch]:
+        for sums in merged(held):
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in sums], ["sequence", "n"])
 
     held, size = [], 0
     for batch, data, offsets in arrow_text.slices(batches, "text"):
@@ -81,13 +93,13 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held += [arrow_text.tally(found[training]), (others, np.zeros(len(others), np.int64))]
         size += len(held[-2][0]) + len(others)
         if size > HELD:
-            held = [merged()]
+            held = [tuple(np.concatenate(arrays) for arrays in zip(*merged(held)))]
             size = len(held[0][0])
             if size > HELD // 2:
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in held[0]], ["sequence", "n"])
+                yield from sent()
                 held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_arrays([pa.array(a) for a in merged()], ["sequence", "n"])
+        yield from sent()
 
 
 def _deepen(counts: pa.Table, chances: pa.Table) -> pa.Table:
@@ -123,7 +135,8 @@ def fit(documents: DataFrame) -> DataFrame:
     """
     counted = documents.select("text", "training").mapInArrow(_count_task, "sequence long, n long")
     work = f"{new_work_dir(documents.sparkSession, 'sequences')}/counts"
-    counted.groupBy("sequence").agg(F.sum("n").alias("n")).write.parquet(work)
+    # Without the repartition each task would first try to combine sequences that it has only once.
+    counted.repartition("sequence").groupBy("sequence").agg(F.sum("n").alias("n")).write.parquet(work)
     counts = documents.sparkSession.read.parquet(work)
     letter, known = F.col("sequence").bitwiseAND(0xFF), F.col("n") > 0
     # The nearest letters of each sequence and its last one; the letters between are zero.
@@ -216,10 +229,11 @@ def _unpacked(data: pa.Buffer) -> np.ndarray:
 def _words_task(parts: int):
     def run(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
-        found = [np.zeros(0, np.uint64)]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch, _, _, _, first, words in _tokens(table):
-            found.append(words[np.repeat(batch.column("training").to_numpy(zero_copy_only=False), np.diff(first))])
-        counted, counts = arrow_text.tally(np.concatenate(found))
+            found.append(arrow_text.tally(
+                words[np.repeat(batch.column("training").to_numpy(zero_copy_only=False), np.diff(first))]))
+        counted, counts = arrow_text.tally(*(np.concatenate(arrays) for arrays in zip(*found)))
         words = _block_words(table)
         own = np.zeros(len(words), np.int32)
         own[np.searchsorted(words, counted)] = counts
@@ -312,7 +326,7 @@ def score(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     documents = documents.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
     size, ends = documents.agg(F.sum(F.octet_length("text")), F.sum(F.col("training").cast("long"))).first()
     blocks = 1 + (size or 0) // block_bytes
-    parts = int(min(blocks, 1 + blocks // 4))
+    parts = int(min(blocks, 1 + blocks // 2))
     dealt = documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     work = f"{new_work_dir(spark, 'word-counts')}/totals"
     chances = fit(documents).withColumn("part", (F.col("sequence") % PRIME % parts).cast("int"))

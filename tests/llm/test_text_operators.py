@@ -199,6 +199,18 @@ def test_distinct_values_are_merged_as_they_come():
     assert list(suffix_tree_lm.distinct(arrays(), np.int64)) == list(range(1000))
 
 
+def test_letter_sequences_are_passed_on_in_small_batches(monkeypatch):
+    monkeypatch.setattr(suffix_tree_lm, "AT_ONCE", 100, raising=False)
+    # Half a thousand made-up texts, every third of them not learnt from.
+    texts = [made_up(i, 20) for i in range(500)]
+    rows = pa.RecordBatch.from_pydict({"text": texts, "training": [i % 3 > 0 for i in range(500)]})
+    batches = list(suffix_tree_lm._count_task(iter([rows])))
+    assert max(b.num_rows for b in batches) <= 200
+    found = dict(zip(*(np.concatenate([b.column(c).to_numpy() for b in batches]).tolist() for c in ("sequence", "n"))))
+    assert len(found) == sum(b.num_rows for b in batches)
+    assert sum(found.values()) == sum(len(t.encode()) + 2 for i, t in enumerate(texts) if i % 3)
+
+
 def plain_suffix_tree(tokens, training, which):
     """Log10 probabilities of a text's letters, from counts of all contexts in dictionaries."""
     spelt = {i: ("\0" * 6 + "".join(w + " " for w in t[:-1]).replace("\x00", "A").encode().decode("latin-1") + "\n") for i, t in tokens.items()}
