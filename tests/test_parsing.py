@@ -143,6 +143,16 @@ def test_rejection_rate_ties_to_even(spark):
     assert s["rejection_rate"] == 0.007812
 
 
+def test_distinct_ids_are_counted_by_their_bytes(spark, capsys):
+    """Two equal ids and another one; Spark's plan sends no ids as text."""
+    tagged = validate.tag_batch(_rows(spark, [{}, {}, {}]))
+    tagged = tagged.withColumn("observation_id", F.when(F.col("line_number") > 0, F.lit("0a" * 16)).otherwise(F.lit("0b" * 16)))
+    summary = validate.batch_summary(tagged)
+    assert (summary.first()["accepted_rows"], summary.first()["distinct_observations"]) == (3, 2)
+    summary.explain()
+    assert "unhex(" in capsys.readouterr().out
+
+
 def test_missing_columns_message():
     assert validate.missing_columns(["temp", "x"])[:2] == ["clouds_all", "date_time"]
     msg = validate.missing_columns_message(["holiday", "temp"])
